@@ -4,12 +4,18 @@
 DataFrames (cohort, window readings, feature matrix, labels ...) as lazily built
 properties, so the jobs compose one Catalyst plan from the same definitions
 instead of repeating them.
+
+The one-row-per-stay tables every later job starts from (cohort, feature matrix,
+labels) and the plausible window readings are persisted (memory, spilling to
+disk): each is computed once per session instead of once per consuming job.  A
+lost cached block is recomputed from its lineage, which is deterministic.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +28,14 @@ _CACHE: dict = {}
 
 
 class StudyData:
-    def __init__(self, spark: SparkSession, root: str, study: Study = ICU_PRESET):
+    def __init__(self, spark: SparkSession, root: str, study: Study = ICU_PRESET, persist: bool = True):
         self.spark = spark
         self.root = root
         self.study = study
+        self.persist = persist
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     def table(self, name: str, columns: list | None = None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
@@ -36,7 +46,7 @@ class StudyData:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return cohort_ops.first_episode_cohort(self.stays, self.study)
+        return self._keep(cohort_ops.first_episode_cohort(self.stays, self.study))
 
     @cached_property
     def window_vitals(self) -> DataFrame:
@@ -58,7 +68,7 @@ class StudyData:
     @cached_property
     def plausible_readings(self) -> DataFrame:
         """Window readings within their plausible ranges: the input of every summary."""
-        return readings.drop_implausible(self.window_readings, self.study)
+        return self._keep(readings.drop_implausible(self.window_readings, self.study))
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -79,7 +89,7 @@ class StudyData:
     @cached_property
     def matrix(self) -> DataFrame:
         """The wide feature matrix with one-hot flags (no labels)."""
-        return static.feature_matrix(self.cohort, self.plausible_readings, self.statics, self.study)
+        return self._keep(static.feature_matrix(self.cohort, self.plausible_readings, self.statics, self.study))
 
     @cached_property
     def matrix_raw_categories(self) -> DataFrame:
@@ -98,7 +108,7 @@ class StudyData:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return outcomes.horizon_labels(self.cohort, self.first_times, self.study)
+        return self._keep(outcomes.horizon_labels(self.cohort, self.first_times, self.study))
 
     def training_table(self, horizon: int | None = None, target: str = "deteriorated_composite") -> DataFrame:
         h = self.study.primary_horizon if horizon is None else horizon
