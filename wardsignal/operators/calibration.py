@@ -57,13 +57,15 @@ def fold_ensemble(
     fit_score: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
     label: str,
     score: str = "probability",
+    key: str = "stay_id",
 ) -> Callable[[DataFrame], DataFrame]:
     """Calibrated ensemble: per fold, refit the model on the other folds, fit an
     isotonic map on the held-out fold's scores; the result averages the k
     calibrated models.
 
     ``fit_score(train_rows)`` fits a model and returns a scorer that adds ``score``
-    to a DataFrame.  Returns a scorer that adds ``calibrated``.
+    to a DataFrame (keeping ``key``).  Returns a scorer giving ``(key, calibrated)``;
+    the k member outputs are joined on ``key``.
     """
     members = []
     for f in range(k):
@@ -73,13 +75,12 @@ def fold_ensemble(
         members.append((scorer, iso))
 
     def apply(df: DataFrame) -> DataFrame:
-        out = df
+        out = None
         for i, (scorer, iso) in enumerate(members):
-            scored = scorer(out)
-            added = [c for c in scored.columns if c not in out.columns]
-            out = apply_isotonic(iso, scored, score, f"_cal{i}").drop(*added)
+            part = apply_isotonic(iso, scorer(df), score, f"_cal{i}").select(key, f"_cal{i}")
+            out = part if out is None else out.join(part, key)
         mean = sum(F.col(f"_cal{i}") for i in range(len(members))) / F.lit(float(len(members)))
-        return out.select(*df.columns, mean.alias("calibrated"))
+        return out.select(key, mean.alias("calibrated"))
 
     return apply
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..config import ICU_PRESET, Study
 from ..operators import cohort as cohort_ops
 from ..operators import outcomes, readings, static
+from ..session import ensure_job_settings
 from ..sources.tables import read_table
 
 _CACHE: dict = {}
@@ -126,6 +127,7 @@ class StudyData:
 
 def study_data(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> StudyData:
     """One ``StudyData`` per (session, folder, study), reused across jobs."""
+    ensure_job_settings(spark)
     key = (id(spark), root, study)
     if key not in _CACHE:
         _CACHE[key] = StudyData(spark, root, study)

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # partition sizing, Arrow for the few pandas-backed steps.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Category levels become column names and must stay distinct as written, also
+    # when two differ only in case.
+    "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,6 +29,13 @@ def build_session(master: str | None = None, app_name: str = "wardsignal", **con
     return builder.getOrCreate()
 
 
+def ensure_job_settings(spark: SparkSession) -> None:
+    """Apply the runtime settings the jobs depend on to an existing session."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.caseSensitive"):
+        if spark.conf.get(key, None) != SESSION_SETTINGS[key]:
+            spark.conf.set(key, SESSION_SETTINGS[key])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
