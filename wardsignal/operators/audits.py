@@ -193,10 +193,13 @@ def audit_composite(labels: DataFrame) -> DataFrame:
 
 
 def many_to_one(left: DataFrame, right: DataFrame, key: str, right_extra: list | None = None) -> DataFrame:
-    """Keys of ``right`` that are not unique (after de-duplicating ``key`` + extras)
-    and rows of ``left`` with no match in ``right``; one row."""
-    cols = [key] + (right_extra or [])
-    dup = right.select(*cols).distinct().groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("n_dup_keys"))
+    """Keys of ``right`` that are not unique and rows of ``left`` with no match in
+    ``right``; one row.  With ``right_extra`` the right side is first de-duplicated on
+    ``key`` + extras (a key is then a duplicate when it comes with several extras)."""
+    side = right.select(key, *(right_extra or []))
+    if right_extra:
+        side = side.distinct()
+    dup = side.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("n_dup_keys"))
     orphans = left.select(key).join(right.select(key).distinct(), key, "left_anti").agg(
         F.count(F.lit(1)).alias("n_orphans")
     )

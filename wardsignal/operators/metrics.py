@@ -79,7 +79,7 @@ def roc_curve(scored: DataFrame, label: str, score: str, by: list = ()) -> DataF
     )
     origin = scored.select(*by).distinct() if by else scored.sparkSession.range(1).select()
     origin = origin.select(*by, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return origin.unionByName(points)
+    return origin.unionByName(points).orderBy(*by, F.col("threshold").desc_nulls_first())
 
 
 def roc_auc(scored: DataFrame, label: str, score: str, by: list = ()) -> DataFrame:

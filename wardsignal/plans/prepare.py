@@ -106,7 +106,7 @@ def sample_rows_for_explanation_job(spark: SparkSession, root: str, study: Study
 
 def _display_names(spark: SparkSession, root: str, study: Study) -> DataFrame:
     preds = static.select_predictors(study_data(spark, root, study).matrix)
-    names = preds + [f"{c}_missing" for c in preds]
+    names = preds + prepare.missing_indicator_columns(preds)
     return spark.createDataFrame([(n,) for n in names], "feature string")
 
 
