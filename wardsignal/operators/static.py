@@ -54,27 +54,24 @@ def one_hot_wide(df: DataFrame, levels: dict) -> list:
     ]
 
 
-def one_hot_long(df: DataFrame, cols=ONE_HOT_COLUMNS) -> DataFrame:
+def one_hot_long(df: DataFrame, cols=ONE_HOT_COLUMNS, levels: dict | None = None) -> DataFrame:
     """Long-form one-hot flags: one row per (stay, column) for every level seen in ``df``.
 
-    Levels are derived by Spark (distinct per attribute) and joined to the stays on
-    the attribute name; the planner broadcasts the level list when its measured
-    size allows.  No level is dropped and a NULL attribute gives all zeros.
+    The level lists (their size is the number of categories) are inlined as a literal
+    array, so each stay's rows come from one ``explode``: no join on the handful of
+    attribute names, which would gather all rows into as many tasks.  No level is
+    dropped and a NULL attribute gives all zeros.
     """
-    levels = None
-    for c in cols:
-        lv = df.select(F.lit(c).alias("attribute"), F.col(c).alias("level")).filter(F.col("level").isNotNull()).distinct()
-        levels = lv if levels is None else levels.unionByName(lv)
-    stacked = None
-    for c in cols:
-        part = df.select("stay_id", F.lit(c).alias("attribute"), F.col(c).alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    joined = stacked.join(levels, "attribute")
-    return joined.select(
-        "stay_id",
-        F.concat(F.col("attribute"), F.lit("_"), F.col("level")).alias("column"),
-        F.col("value").eqNullSafe(F.col("level")).cast("int").alias("flag"),
-    )
+    if levels is None:
+        levels = category_levels(df, cols)
+    flags = [
+        F.struct(F.lit(f"{c}_{v}").alias("column"), F.col(c).eqNullSafe(F.lit(v)).cast("int").alias("flag"))
+        for c in cols
+        for v in levels.get(c, [])
+    ]
+    if not flags:
+        return df.select("stay_id", F.lit(None).cast("string").alias("column"), F.lit(None).cast("int").alias("flag")).limit(0)
+    return df.select("stay_id", F.explode(F.array(*flags)).alias("f")).select("stay_id", "f.column", "f.flag")
 
 
 def matrix_statistic_columns(study: Study = ICU_PRESET) -> list:

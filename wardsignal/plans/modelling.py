@@ -41,9 +41,11 @@ class Fitted:
         return apply
 
 
-def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, seed: int = 42) -> Fitted:
-    """Fit one model family on ``train`` (preparation fitted on the same rows)."""
-    prep = models.fit_preprocessing(train, predictors, scale=(family == "logistic"))
+def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, seed: int = 42,
+               prep: models.Preprocessing | None = None) -> Fitted:
+    """Fit one model family on ``train`` (preparation fitted on the same rows unless given)."""
+    if prep is None:
+        prep = models.fit_preprocessing(train, predictors, scale=(family == "logistic"))
     data = models.model_input(train, prep, ["stay_id"], "target")
     scheme = "boosting" if family == "boosted" else "balanced"
     data = models.with_weights(data, models.weights_of(train, "target", scheme))
@@ -76,7 +78,8 @@ def score_rows_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) ->
 def _fitted_on_train(spark, root, study, family: str, setting: dict) -> Fitted:
     t = training_data(spark, root, study)
     key = (id(spark), root, study, family, models.setting_text(setting))
-    return _memo(key, lambda: fit_family(t.train, t.predictors, family, setting, study.seed))
+    return _memo(key, lambda: fit_family(t.train, t.predictors, family, setting, study.seed,
+                                         t.preprocessing(scale=(family == "logistic"))))
 
 
 def fit_forest_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
@@ -108,7 +111,7 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
     folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
     rows = []
     for family in families:
-        prep = models.fit_preprocessing(t.train, t.predictors, scale=(family == "logistic"))
+        prep = t.preprocessing(scale=(family == "logistic"))
         data = models.model_input(folds, prep, ["stay_id", "fold"], "target")
         scheme = "boosting" if family == "boosted" else "balanced"
         data = models.with_weights(data, models.weights_of(t.train, "target", scheme))
@@ -168,7 +171,7 @@ def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESE
         train_n, train_pos = c.get("train", (0, 0))
         weight = (train_n - train_pos) / max(train_pos, 1)
         f = _memo((id(spark), root, study, "sweep", h, models.setting_text(setting)),
-                  lambda t=t: fit_family(t.train, t.predictors, "boosted", setting, study.seed))
+                  lambda t=t: fit_family(t.train, t.predictors, "boosted", setting, study.seed, t.preprocessing()))
         scored = f.scorer(["stay_id"])(t.test).withColumn("horizon_hours", F.lit(int(h)))
         scored_parts.append(scored)
         rows.append((study.observation_hours, int(h), n, pos / n if n else None, train_n, c.get("test", (0, 0))[0], weight))

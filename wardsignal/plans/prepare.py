@@ -42,6 +42,19 @@ class TrainingData:
         rows = self.train if part == "train" else self.test if part == "test" else self.split
         return prepare.apply_fill(rows, self.predictors, self.fills)
 
+    def preprocessing(self, scale: bool = False):
+        """The train part's fitted preparation (fills, and scaling when asked), fitted once."""
+        from ..operators import models
+
+        key = "_prep_scaled" if scale else "_prep"
+        if getattr(self, key, None) is None:
+            prep = models.Preprocessing(list(self.predictors), dict(self.fills))
+            if scale:
+                st = prepare.fit_standardizer(self.prepared("train"), prep.columns).collect()
+                prep.scaling = {r["column"]: (float(r["mean"] or 0.0), float(r["scale"])) for r in st}
+            setattr(self, key, prep)
+        return getattr(self, key)
+
     @property
     def model_columns(self) -> list:
         return self.predictors + prepare.missing_indicator_columns(self.predictors)
