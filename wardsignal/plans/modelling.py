@@ -6,8 +6,6 @@ example scoring and explaining) fit it once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,7 +245,3 @@ def save_and_serve(spark: SparkSession, root: str, folder: str, study: Study = I
 
 def save_and_serve_model_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     return save_and_serve(spark, root, stage.run_folder(spark, "serve"), study)
-
-
-def test_size(n: int, share: float) -> int:
-    return math.ceil(round(share * n, 9))

@@ -10,7 +10,6 @@ nothing and a restart continues after the newest written version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import ICU_PRESET, Study
 from ..operators import outcomes
