@@ -65,13 +65,18 @@ class Preprocessing:
 
 
 def fit_preprocessing(rows: DataFrame, predictors: list, scale: bool = False) -> Preprocessing:
+    """Fill values (and optionally scaling) fitted on ``rows``."""
     fills = prepare.collect_values(prepare.fit_fill_values(rows, predictors))
     prep = Preprocessing(list(predictors), fills)
-    if scale:
-        filled = prepare.apply_fill(rows, predictors, fills)
-        st = prepare.fit_standardizer(filled, prep.columns).collect()
-        prep.scaling = {r["column"]: (float(r["mean"] or 0.0), float(r["scale"])) for r in st}
-    return prep
+    return with_scaling(prep, rows) if scale else prep
+
+
+def with_scaling(prep: Preprocessing, rows: DataFrame) -> Preprocessing:
+    """``prep`` plus mean / population-deviation scaling fitted on ``rows`` after filling."""
+    filled = prepare.apply_fill(rows, prep.predictors, prep.fills)
+    st = prepare.fit_standardizer(filled, prep.columns).collect()
+    scaling = {r["column"]: (float(r["mean"] or 0.0), float(r["scale"])) for r in st}
+    return Preprocessing(list(prep.predictors), dict(prep.fills), scaling)
 
 
 def model_input(df: DataFrame, prep: Preprocessing, keep: list, label: str | None = None) -> DataFrame:

@@ -44,6 +44,9 @@ def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, s
     """Fit one model family on ``train`` (preparation fitted on the same rows unless given)."""
     if prep is None:
         prep = models.fit_preprocessing(train, predictors, scale=(family == "logistic"))
+    elif family == "logistic" and not prep.scaling:
+        # Fill values come from the caller; the linear model's scaling is refitted on these rows.
+        prep = models.with_scaling(prep, train)
     data = models.model_input(train, prep, ["stay_id"], "target")
     scheme = "boosting" if family == "boosted" else "balanced"
     data = models.with_weights(data, models.weights_of(train, "target", scheme))
@@ -135,7 +138,8 @@ def calibrated_ensemble(spark, root, study, family: str, setting: dict):
         folds = prepare.stratified_folds(t.train, "target", "stay_id", study.calibration_folds, study.seed).persist()
 
         def fit_score(rows: DataFrame):
-            return fit_family(rows, t.predictors, family, setting, study.seed).scorer(["stay_id", "target"], None)
+            fills = models.Preprocessing(list(t.predictors), dict(t.fills))
+            return fit_family(rows, t.predictors, family, setting, study.seed, fills).scorer(["stay_id", "target"], None)
 
         return calibration.fold_ensemble(folds, "fold", study.calibration_folds, fit_score, "target", "probability")
 

@@ -50,8 +50,7 @@ class TrainingData:
         if getattr(self, key, None) is None:
             prep = models.Preprocessing(list(self.predictors), dict(self.fills))
             if scale:
-                st = prepare.fit_standardizer(self.prepared("train"), prep.columns).collect()
-                prep.scaling = {r["column"]: (float(r["mean"] or 0.0), float(r["scale"])) for r in st}
+                prep = models.with_scaling(prep, self.train)
             setattr(self, key, prep)
         return getattr(self, key)
 
