@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
-from wardsignal.plans import audits, features, labels, sketches
+from wardsignal.plans import audits, features, labels, sketches, staging
 from wardsignal.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -32,6 +32,12 @@ JOBS = {
     "audit_composite": audits.audit_composite_job,
     "reading_offset_profile": features.reading_offset_profile_job,
     "scan_sources": features.scan_sources_job,
+    "training_table": labels.training_table_job,
+    "assemble_feature_matrix": features.assemble_feature_matrix_job,
+    "audit_label_window": audits.audit_label_window_job,
+    "audit_join_keys": audits.audit_join_keys_job,
+    "audit_one_episode": audits.audit_one_episode_job,
+    "extract_cohort_and_readings": staging.extract_cohort_and_readings_job,
 }
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
