@@ -13,8 +13,8 @@ from wardsignal.operators import calibration, explain, metrics, prepare, ranking
 from wardsignal.operators.monitor import display_ids
 
 
-def test_largest_remainder_matches_published_split_sizes():
-    # 24 h: 46,982 rows with 16,156 positives → 9,397 test rows with 3,231 positives.
+def test_largest_remainder_on_large_cohorts():
+    # 46,982 rows with 16,156 positives → 9,397 test rows with 3,231 positives.
     quota = prepare.largest_remainder({1: 16156, 0: 30826}, math.ceil(0.2 * 46982))
     assert quota == {1: 3231, 0: 6166}
     quota = prepare.largest_remainder({1: 17582, 0: 16309}, math.ceil(0.2 * 33891))

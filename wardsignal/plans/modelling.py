@@ -91,7 +91,7 @@ def fit_forest_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) ->
 
 
 def fit_boosted_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
-    """Positive-weighted boosted trees with the best published settings, scored on the test rows."""
+    """Positive-weighted boosted trees with the preset best settings (400 trees, depth 4, rate 0.05, subsample 0.85), scored on the test rows."""
     t = training_data(spark, root, study)
     f = _fitted_on_train(spark, root, study, "boosted", BOOSTED_BEST)
     return f.scorer(["stay_id"])(t.test).select("stay_id", "probability", "predicted")
