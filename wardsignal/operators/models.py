@@ -173,7 +173,7 @@ def setting_text(setting: dict) -> str:
 
 
 def cross_validated_auc(
-    data: DataFrame, family: str, settings: list, k: int, parallelism: int = 8, seed: int = 42,
+    data: DataFrame, family: str, settings: list, k: int, parallelism: int = 4, seed: int = 42,
 ) -> list:
     """Mean held-out ROC-AUC over ``k`` folds (``fold`` column) for each setting.
 

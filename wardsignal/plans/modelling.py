@@ -106,7 +106,7 @@ def _search_spaces(study: Study) -> dict:
 
 
 def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, families=("logistic", "forest", "boosted"),
-                  parallelism: int = 8) -> DataFrame:
+                  parallelism: int = 4) -> DataFrame:
     """Mean 5-fold ROC-AUC of every tried setting per family; ``is_best`` marks the top one."""
     t = training_data(spark, root, study)
     folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
