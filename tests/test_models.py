@@ -79,3 +79,17 @@ def test_bundle_round_trip(spark, tmp_path):
     assert family == "logistic" and levels == {"first_careunit": ["A", "B"]}
     assert prep2.columns == prep.columns and prep2.fills == prep.fills and prep2.scaling["a"] == (0.5, 2.0)
     assert np.allclose(loaded.coefficients.toArray(), model.coefficients.toArray())
+
+
+def test_random_settings_are_distinct_grid_members():
+    from wardsignal.config import BOOSTED_GRID, FOREST_GRID
+
+    for grid in (FOREST_GRID, BOOSTED_GRID):
+        picked = models.sample_settings(grid, 15, 42)
+        assert len(picked) == 15
+        assert len({models.setting_text(s) for s in picked}) == 15
+        for s in picked:
+            assert all(s[k] in grid[k] for k in grid)
+        assert picked == models.sample_settings(grid, 15, 42)
+    small = {"a": (1, 2)}
+    assert len(models.sample_settings(small, 15, 42)) == 2
