@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from ..functions.names import cols
 
 
+def range_partitions(spark) -> int:
+    """Range pieces for ranking: the shuffle partition count, capped at four per core
+    slot of the cluster (more pieces than that only add empty tasks)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+
+
 def ordered_cumsum(
     df: DataFrame,
     group_cols: list,
@@ -30,7 +37,7 @@ def ordered_cumsum(
     an arbitrary but consistent order.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or range_partitions(spark)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     groups = [F.col(g) for g in group_cols]
     ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
