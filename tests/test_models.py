@@ -93,3 +93,17 @@ def test_random_settings_are_distinct_grid_members():
         assert picked == models.sample_settings(grid, 15, 42)
     small = {"a": (1, 2)}
     assert len(models.sample_settings(small, 15, 42)) == 2
+
+
+def test_cross_validation_refits_scaling_per_fold(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(120, 3)) * [1, 10, 100]
+    y = (x[:, 0] + x[:, 1] / 10 > 0).astype(float)
+    rows = [(i, [float(v) for v in x[i]], float(y[i]), 1.0, i % 3) for i in range(len(y))]
+    df = spark.createDataFrame(rows, "stay_id long, x array<double>, label double, weight double, fold int")
+    train, held = models.fold_scaled(df.filter("fold != 0"), df.filter("fold = 0"))
+    z = np.array([r["features"].toArray() for r in train.collect()])
+    assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9) and np.allclose(z.std(axis=0), 1.0)
+    results = models.cross_validated_auc(df, "logistic", [{"C": 1.0}, {"C": 0.01}], 3, parallelism=2)
+    assert [r[0] for r in results] == ['{"C": 1.0}', '{"C": 0.01}']
+    assert all(0.9 < r[1] <= 1.0 for r in results)

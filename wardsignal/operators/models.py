@@ -172,13 +172,42 @@ def setting_text(setting: dict) -> str:
     return json.dumps(setting, sort_keys=True)
 
 
+def model_input_array(df: DataFrame, prep: Preprocessing, keep: list, label: str | None = None) -> DataFrame:
+    """Like ``model_input`` but unscaled, with the inputs as an array column ``x``."""
+    filled = prepare.apply_fill(df, prep.predictors, prep.fills)
+    extra = [F.col(label).cast("double").alias("label")] if label else []
+    return filled.select(*keep, *extra, F.array(*[col(c).cast("double") for c in prep.columns]).alias("x"))
+
+
+def fold_scaled(train: DataFrame, held: DataFrame) -> tuple:
+    """Standardise ``x`` (mean, population deviation; 1 when 0) with values fitted on
+    ``train``; returns both parts with a ``features`` vector.  The fitted values are
+    one pair per input column and are inlined as literal arrays."""
+    stats = (
+        train.select(F.posexplode("x").alias("i", "v"))
+        .groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s"))
+        .collect()
+    )
+    stats = sorted(stats, key=lambda r: r["i"])
+    means = F.array(*[F.lit(float(r["m"] or 0.0)) for r in stats])
+    scales = F.array(*[F.lit(float(r["s"]) if r["s"] else 1.0) for r in stats])
+
+    def scaled(df: DataFrame) -> DataFrame:
+        z = F.zip_with(F.zip_with("x", means, lambda v, m: v - m), scales, lambda d, sc: d / sc)
+        return df.withColumn("features", array_to_vector(z)).drop("x")
+
+    return scaled(train), scaled(held)
+
+
 def cross_validated_auc(
     data: DataFrame, family: str, settings: list, k: int, parallelism: int = 4, seed: int = 42,
 ) -> list:
     """Mean held-out ROC-AUC over ``k`` folds (``fold`` column) for each setting.
 
-    Fits run concurrently on driver threads (each fit is its own set of Spark jobs),
-    as ``CrossValidator(parallelism=...)`` does.
+    ``data`` carries ``features``, or the unscaled inputs as an array column ``x``;
+    with ``x`` the standardisation is refitted on each fold's training rows.  Fits
+    run concurrently on driver threads (each fit is its own set of Spark jobs), as
+    ``CrossValidator(parallelism=...)`` does.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -186,6 +215,8 @@ def cross_validated_auc(
         setting, f = args
         train = data.filter(F.col("fold") != f)
         held = data.filter(F.col("fold") == f)
+        if "x" in data.columns:
+            train, held = fold_scaled(train, held)
         agg = train.agg(F.sum("weight"), F.count(F.lit(1))).first()
         model = estimator(family, setting, float(agg[0] or 1.0), seed).fit(right_sized(train, agg[1]))
         scored = positive_probability(model.transform(held))

@@ -112,8 +112,11 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
     folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
     rows = []
     for family in families:
-        prep = t.preprocessing(scale=(family == "logistic"))
-        data = models.model_input(folds, prep, ["stay_id", "fold"], "target")
+        if family == "logistic":
+            # Unscaled inputs: the linear model's scaling is refitted inside each fold.
+            data = models.model_input_array(folds, t.preprocessing(), ["stay_id", "fold"], "target")
+        else:
+            data = models.model_input(folds, t.preprocessing(), ["stay_id", "fold"], "target")
         scheme = "boosting" if family == "boosted" else "balanced"
         data = models.with_weights(data, models.weights_of(t.train, "target", scheme))
         data = models.right_sized(data, data.count()).persist()
