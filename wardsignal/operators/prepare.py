@@ -150,20 +150,20 @@ def weight_column(label: str, weights: dict) -> Column:
 
 
 def fit_standardizer(train: DataFrame, columns: list) -> DataFrame:
-    """``(column, mean, scale)``: mean and population deviation (1 when 0) per column."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.avg(col(c)).alias(f"m{i}"), F.stddev_pop(col(c)).alias(f"s{i}")]
-    row = train.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"m{i}").alias("mean"),
-            F.when(F.coalesce(F.col(f"s{i}"), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")).alias("scale"),
-        )
-        for i, c in enumerate(columns)
-    ]))
-    return row.select(stacked.alias("z")).select("z.column", "z.mean", "z.scale")
+    """``(column, mean, scale)``: mean and population deviation (1 when 0) per column.
+
+    The columns are stacked as ``(index, value)`` rows and reduced by one two-value
+    aggregate per index (combined map-side), instead of one wide aggregate with two
+    expressions per column.
+    """
+    stacked = train.select(F.posexplode(F.array(*[col(c).cast("double") for c in columns])).alias("i", "v"))
+    stats = stacked.groupBy("i").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("sd"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return stats.select(
+        F.element_at(names, F.col("i") + 1).alias("column"),
+        "mean",
+        F.when(F.coalesce(F.col("sd"), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"),
+    )
 
 
 def apply_standardizer(df: DataFrame, params: dict) -> DataFrame:
