@@ -72,31 +72,39 @@ def exact_quantiles(df: DataFrame, group_cols: list, value_col: str, probs: list
     """Exact quantiles per group, interpolating linearly between order statistics.
 
     For ``n`` non-NULL values the ``p`` quantile sits at 0-based rank ``(n - 1) p``
-    (the median of an even count is the mean of the two middle values).  Rows are
-    ranked with ``positions``; only the needed order statistics are joined back,
-    on (group, position), so no group is ever gathered into one task.
+    (the median of an even count is the mean of the two middle values).  Values
+    are first counted per (group, value) (combined map-side; measurements repeat a
+    lot), the distinct values get running counts with ``ordered_cumsum``, and each
+    needed order statistic is found as the value whose run of positions covers it.
+    The needed positions (two per group and probability, so bounded by the caller's
+    groups) are broadcast; no group is ever gathered into one task.
     Returns ``group_cols + [prob, quantile]``; groups without values are absent.
     """
     vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    ranked = positions(vals, group_cols, ["_v"], name="_pos")
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    runs = ordered_cumsum(counts, group_cols, ["_v"], ["_c"]).select(
+        *group_cols, "_v", (F.col("cum__c") - F.col("_c") + 1).alias("_first"), F.col("cum__c").alias("_last")
+    )
+    totals = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = counts.select(*group_cols, "_n", F.explode(p_arr).alias("prob"))
     at = (F.col("_n") - 1) * F.col("prob")
-    wanted = wanted.select(
+    wanted = totals.select(*group_cols, "_n", F.explode(p_arr).alias("prob")).select(
         *group_cols, "prob",
         (F.floor(at) + 1).cast("long").alias("_lo"),
         (F.ceil(at) + 1).cast("long").alias("_hi"),
         (at - F.floor(at)).alias("_frac"),
     )
     needed = wanted.select(
-        *group_cols, "prob", "_frac",
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols], "prob", "_frac",
         F.explode(F.array(
             F.struct(F.col("_lo").alias("_pos"), F.lit("lo").alias("_side")),
             F.struct(F.col("_hi").alias("_pos"), F.lit("hi").alias("_side")),
         )).alias("e"),
-    ).select(*group_cols, "prob", "_frac", "e._pos", "e._side")
-    hit = needed.join(ranked, [*group_cols, "_pos"])
+    ).select(*[f"_g_{g}" for g in group_cols], "prob", "_frac", "e._pos", "e._side")
+    cond = (F.col("_first") <= F.col("_pos")) & (F.col("_pos") <= F.col("_last"))
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    hit = runs.join(F.broadcast(needed), cond)
     agg = hit.groupBy(*group_cols, "prob").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
