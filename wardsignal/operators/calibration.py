@@ -67,12 +67,19 @@ def fold_ensemble(
     to a DataFrame (keeping ``key``).  Returns a scorer giving ``(key, calibrated)``;
     the k member outputs are joined on ``key``.
     """
+    sizes = {r[fold_col]: r["n"] for r in train.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
     members = []
     for f in range(k):
+        # A fold can be empty when the train part is tiny; it then contributes no member.
+        if not sizes.get(f) or sizes.get(f) == total:
+            continue
         scorer = fit_score(train.filter(F.col(fold_col) != f))
         held = scorer(train.filter(F.col(fold_col) == f))
         iso = fit_isotonic(held, score, label)
         members.append((scorer, iso))
+    if not members:
+        raise ValueError("calibration needs at least two non-empty folds")
 
     def apply(df: DataFrame) -> DataFrame:
         out = None
