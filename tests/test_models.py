@@ -107,3 +107,20 @@ def test_cross_validation_refits_scaling_per_fold(spark):
     results = models.cross_validated_auc(df, "logistic", [{"C": 1.0}, {"C": 0.01}], 3, parallelism=2)
     assert [r[0] for r in results] == ['{"C": 1.0}', '{"C": 0.01}']
     assert all(0.9 < r[1] <= 1.0 for r in results)
+
+
+def test_forest_tree_attributions_add_up_to_the_probability(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 3))
+    y = ((x[:, 0] - x[:, 2]) > 0).astype(float)
+    rows = [(i, [float(v) for v in x[i]], float(y[i]), 1.0) for i in range(len(y))]
+    df = spark.createDataFrame(rows, "stay_id long, f array<double>, label double, weight double").select(
+        "stay_id", "f", array_to_vector("f").alias("features"), "label", "weight")
+    model = models.forest(5, 3, 1).fit(df)
+    ens = treeshap.ensemble_from_model(spark, model, "forest", str(tmp_path))
+    attr = treeshap.tree_attributions(df.select("stay_id", "f"), "stay_id", "f", ["a", "b", "c"], ens)
+    per = {r["stay_id"]: r["b"] + r["s"] for r in attr.groupBy("stay_id").agg(
+        F.sum("attribution").alias("s"), F.first("base_value").alias("b")).collect()}
+    prob = {r["stay_id"]: r["probability"] for r in models.positive_probability(model.transform(df)).collect()}
+    for sid, total in per.items():
+        assert total == pytest.approx(prob[sid], abs=1e-9)
