@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ICU_PRESET, Study
 from ..operators import outcomes
+from ..sources import stage
 from .context import study_data
 
+log = logging.getLogger(__name__)
+
 
 def match_dictionary_events_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Infusion rows labelled as vasopressors and procedure rows labelled as ventilation."""
@@ -21,9 +26,27 @@ def match_dictionary_events_job(spark: SparkSession, root: str, study: Study = I
     )
 
 
+def build_horizon_labels(spark: SparkSession, root: str, out_dir: str, study: Study = ICU_PRESET) -> DataFrame:
+    """Censoring-aware labels for every cohort stay and horizon, checked and stored.
+
+    Raises when an event time lies outside its prediction window, logs the
+    per-horizon base, eligible and positive counts, and writes the table (with the
+    window settings) to ``out_dir``.
+    """
+    labels = study_data(spark, root, study).labels.select(*outcomes.LABEL_COLUMNS_ORDER)
+    bad = outcomes.outside_window_violations(labels).select("stay_id", "horizon_hours").limit(10).collect()
+    if bad:
+        raise RuntimeError(f"event times outside their prediction window, e.g. {bad}")
+    for r in outcomes.label_summary(labels).orderBy("horizon_hours").collect():
+        log.info("%s h labels: %s stays, %s eligible, %s positive", r["horizon_hours"], r["n_base"],
+                 r["n_eligible"], r["n_positive"])
+    stage.write_stage(labels, f"{out_dir}/horizon_labels", study.window_settings(), overwrite=True)
+    return labels
+
+
 def build_horizon_labels_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
-    """Censoring-aware labels for every cohort stay and horizon."""
-    return study_data(spark, root, study).labels.select(*outcomes.LABEL_COLUMNS_ORDER)
+    """The checked labels, stored in a new run folder below the shared checkpoint folder."""
+    return build_horizon_labels(spark, root, stage.run_folder(spark, "labels"), study)
 
 
 def first_death_in_window_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
