@@ -52,7 +52,8 @@ def score_counts(scored: DataFrame, label: str, score: str, by: list = ()) -> Da
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) != 1).alias("neg"),
     )
-    return ordered_cumsum(counts, by, [F.col(score).desc()], ["pos", "neg"])
+    falling = counts.withColumn("_falling", -F.col(score))
+    return ordered_cumsum(falling, by, ["_falling"], ["pos", "neg"]).drop("_falling")
 
 
 def class_totals(counts: DataFrame, by: list) -> DataFrame:

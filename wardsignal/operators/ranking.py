@@ -1,25 +1,48 @@
 """Exact positions, running totals and quantiles without a single-task window.
 
 A window with no (or a very coarse) partition key pulls every row into one task.
-These helpers range-partition the rows by the sort order instead, compute each
-partition's local running totals, and add the totals of the partitions before it
-(a table with one row per partition and group, small by construction).  The
-result is exact, deterministic for a total order, and spread over all tasks.
+These helpers cut the sort order into pieces instead: a bounded sample of sort keys
+gives the cut points once, they travel as literals, and each row's piece is a plain
+expression on its own key.  So every part of a plan, and every rerun, puts a row into
+the same piece.  Running totals inside a piece plus the totals of the pieces before it
+are exact, whatever the cut points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import cols
+from ..functions.names import cols, quoted
+from ..session import default_partitions
+
+#: Sampled sort keys per piece; they only even out the pieces, never change a result.
+KEYS_PER_PIECE = 40
 
 
-def range_partitions(spark) -> int:
-    """Range pieces for ranking: the shuffle partition count, capped at four per core
-    slot of the cluster (more pieces than that only add empty tasks)."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+def piece_of(df: DataFrame, key_cols: list, pieces: int) -> Column:
+    """The number of the piece that holds a row, from 0 in ascending order of ``key_cols``.
+
+    NULL keys sort first.  One job collects at most ``pieces * KEYS_PER_PIECE`` keys.
+    The search looks at the first cut of each block of cuts, then inside one block.
+    """
+    keys = df.select(*[F.col(quoted(c)).alias(f"k{i}") for i, c in enumerate(key_cols)])
+    types = [f.dataType for f in keys.schema]
+    drawn = keys.orderBy(F.rand(17)).limit(pieces * KEYS_PER_PIECE).orderBy(*keys.columns).collect()
+    picked = [drawn[len(drawn) * i // pieces] for i in range(1, pieces)] if drawn else []
+    cuts = list(dict.fromkeys(picked))
+    if not cuts:
+        return F.lit(0)
+    key = F.struct(*[F.col(quoted(c)).alias(f"k{i}") for i, c in enumerate(key_cols)])
+    as_column = lambda row: F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(row, types))])
+    width = math.isqrt(len(cuts) - 1) + 1
+    blocks = [[as_column(c) for c in cuts[i : i + width]] for i in range(0, len(cuts), width)]
+    not_above = lambda found: F.size(F.filter(found, lambda c: c <= key))
+    block = not_above(F.array(*[b[0] for b in blocks]))
+    inside = not_above(F.get(F.array(*[F.array(*b) for b in blocks]), block - 1))
+    return F.when(block == 0, F.lit(0)).otherwise((block - 1) * width + inside).cast("int")
 
 
 def ordered_cumsum(
@@ -30,39 +53,39 @@ def ordered_cumsum(
     partitions: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
-    """Inclusive running sums of ``value_cols`` within each group, in ``order_cols`` order.
+    """Inclusive running sums of ``value_cols`` within each group, in ascending order of the
+    columns ``order_cols`` (NULL first; NULL is a group of its own).
 
-    ``order_cols`` (Columns or names, may carry ``desc()``) should give a total order
-    inside a group for the result to be deterministic; equal keys are summed in
-    an arbitrary but consistent order.
+    ``order_cols`` should give a total order inside a group for the result to be
+    deterministic.  Pieces number ``spark.sql.shuffle.partitions`` unless ``partitions``
+    says otherwise, so they follow the size the session is set up for.
     """
-    spark = df.sparkSession
-    n = partitions or range_partitions(spark)
-    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    groups = [F.col(g) for g in group_cols]
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
-    local_w = (
-        Window.partitionBy("_pid", *group_cols)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = partitions or default_partitions(df.sparkSession)
+    piece = piece_of(df, [*group_cols, *order_cols], pieces)
+    cell = F.struct(piece.alias("piece"), *[F.col(quoted(g)).alias(f"g{i}") for i, g in enumerate(group_cols)])
+    tagged = df.withColumn("_cell", cell)
+    within = (
+        Window.partitionBy("_cell").orderBy(*cols(order_cols)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = tagged.select("*", *[F.sum(v).over(within).alias(f"_loc_{v}") for v in value_cols])
+    totals = tagged.groupBy("_cell").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
+    before = (
+        Window.partitionBy(*[F.col(f"_cell.g{i}") for i in range(len(group_cols))])
+        .orderBy("_cell.piece")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = ranged.select("*", *[F.sum(v).over(local_w).alias(f"_loc_{v}") for v in value_cols])
-    part_totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    before_w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        "_pid", *group_cols, *[F.coalesce(F.sum(f"_tot_{v}").over(before_w), F.lit(0)).alias(f"_off_{v}") for v in value_cols]
+    offsets = totals.select(
+        "_cell", *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols]
     )
-    joined = local.join(offsets, ["_pid", *group_cols])
-    out = joined.select(
+    return local.join(offsets, "_cell").select(
         *cols(df.columns),
         *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{prefix}{v}") for v in value_cols],
     )
-    return out
 
 
 def positions(df: DataFrame, group_cols: list, order_cols: list, name: str = "position",
               partitions: int | None = None) -> DataFrame:
-    """1-based position of each row inside its group in ``order_cols`` order."""
+    """1-based position of each row inside its group in ascending ``order_cols`` order."""
     tagged = df.withColumn("_one", F.lit(1).cast("long"))
     out = ordered_cumsum(tagged, group_cols, order_cols, ["_one"], partitions, prefix="_pos")
     return out.withColumnRenamed("_pos_one", name).drop("_one")
