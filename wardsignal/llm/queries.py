@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing
+from . import exact_dedup, mixing, near_dedup
 from .tables import documents
 
 
@@ -19,3 +19,8 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.repetitions(documents(spark, folder)).select(
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of five words."""
+    return near_dedup.near_duplicates(documents(spark, folder), percent=85)

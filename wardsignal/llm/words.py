@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space inside texts: the regular expression and its complement, for SQL expressions.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -43,7 +44,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def text_slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``most_bytes`` of text each (a longer text stands alone)."""
-    ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(column), 0)))
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0)))
     row, n = 0, len(column)
     while row < n:
         done = ends[row - 1] if row else 0
