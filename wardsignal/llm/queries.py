@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing, near_dedup
+from . import exact_dedup, language_id, mixing, near_dedup, packing
 from .tables import documents
 
 
@@ -24,3 +24,17 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their runs of five words."""
     return near_dedup.near_duplicates(documents(spark, folder), percent=85)
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network that learned from two thirds of them."""
+    docs = documents(spark, folder).select("doc_id", "text", "lang")
+    network = language_id.train_on(docs.filter(~language_id.held_out()))
+    return language_id.label_languages(docs.select("doc_id", "text"), network).select(
+        "document.doc_id", language_id.held_out("document.doc_id").alias("held_out"), "lang_pred", "score"
+    )
+
+
+def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of up to 2048 tokens."""
+    return packing.pack_documents(documents(spark, folder))
