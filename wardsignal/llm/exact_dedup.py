@@ -90,7 +90,8 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
     """
     named = name_documents(docs, block_chars)
     groups = named.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return named.join(groups, ["level", "name"]).select(
+    # Stored, so that Spark may split the documents of a large group when it joins the two.
+    return named.join(stored(groups, "equal-texts"), ["level", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, mixing, near_dedup, packing
+from . import exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup
 from .tables import documents
 
 
@@ -38,3 +38,10 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 2048 tokens."""
     return packing.pack_documents(documents(spark, folder))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words and more from earlier ones."""
+    return passage_dedup.remove_repeated_passages(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
