@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup
+from . import exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup, secrets
 from .tables import documents
 
 
@@ -45,3 +45,13 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     return passage_dedup.remove_repeated_passages(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with a digest of those that need no context."""
+    base = F.filter("spans", lambda s: s["nth"] < 3)
+    count = lambda nth: F.size(F.filter("spans", lambda s: s["nth"] == nth)).cast("long")
+    return secrets.scan_secrets(documents(spark, folder)).select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"),
+    )
