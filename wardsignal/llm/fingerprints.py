@@ -14,10 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .words import WORD
+from .words import WHITE_SPACE
 
 RUN_WORDS = 5
 BINS = 128
+#: Bins that an empty one asks in turn before it looks at all that have a value.
+TURNS = 12
 _BIN_SHIFT = 57
 _LOWER = 2**_BIN_SHIFT - 1
 _STORED = 256
@@ -30,7 +32,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def run_hashes(text: Column) -> Column:
     """A hash for every run of five words; a shorter text is one run, a text without words has none."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    words = F.when(inner != "", F.transform(F.split(inner, WHITE_SPACE), lambda w: F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
     run = lambda w, i: F.xxhash64(*[F.get(w, i + k) for k in range(RUN_WORDS)])
     last = lambda w: F.greatest(F.size(w) - RUN_WORDS, F.lit(0))
     return _let(words, lambda w: F.when(F.size(w) > 0, F.transform(F.sequence(F.lit(0), last(w)), lambda i: run(w, i))).otherwise(
@@ -51,10 +54,11 @@ def fingerprint(text: Column | str) -> Column:
             s, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(s, i - 1)))))
 
     def filled(bins: Column) -> Column:
-        lender = lambda empty, given: F.array_min(F.transform(
-            given, lambda g: F.struct(F.xxhash64(bin_of(empty), bin_of(g)).alias("turn"), g.alias("value"))))["value"]
-        return _let(F.filter(bins, lambda h: ~is_end(h)), lambda given: F.transform(
-            bins, lambda h: F.when(is_end(h), lender(h, given)).otherwise(h)))
+        known = F.transform(bins, lambda h: F.when(~is_end(h), h))
+        lent = lambda b, i: [F.get(b, F.pmod(F.xxhash64(i, F.lit(turn)), F.lit(BINS)).cast("int")) for turn in range(TURNS)]
+        last = lambda b, i: F.array_min(F.transform(
+            F.filter(b, F.isnotnull), lambda g: F.struct(F.xxhash64(i, bin_of(g)).alias("turn"), g.alias("value"))))["value"]
+        return _let(known, lambda b: F.transform(b, lambda h, i: F.coalesce(h, *lent(b, i), last(b, i))))
 
     stored = lambda bins: F.array_join(F.transform(bins, lambda h: F.lpad(F.lower(F.hex(F.pmod(h, F.lit(_STORED)))), 2, "0")), "")
     return _let(run_hashes(text), lambda runs: F.when(F.size(runs) > 0, stored(filled(smallest(runs)))).otherwise(F.lit("")))
