@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup, secrets
+from . import exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup, pseudonyms, secrets
 from .tables import documents
 
 
@@ -55,3 +55,11 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def pseudonyms_job(spark: SparkSession, folder: str, key: bytes = b"pseudonyms of this corpus") -> DataFrame:
+    """Every document with pseudonyms in place of personal numbers, dates and addresses.
+
+    A corpus that is handed on needs a ``key`` of its own that stays secret.
+    """
+    return pseudonyms.pseudonymise(documents(spark, folder), key)
