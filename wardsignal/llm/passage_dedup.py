@@ -9,17 +9,18 @@ phrases are repeats.
 
 Blocks travel as 64-bit numbers, packed by the thousand and dealt by number, so each task indexes
 an even share of them.  A task first settles repeats among its own documents and sends a block once,
-however many of them hold it.  Two different blocks share a number with a chance of 2**-64.
+however many of them hold it.  What is found returns packed by document, to where the texts are parsed.  Two different blocks share a number with a chance of 2**-64.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import default_partitions
@@ -67,8 +68,8 @@ def _earliest(numbers: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _index_rows(numbers, docs, places, values, known: bool, shares: int) -> Iterator[dict]:
-    share = ((numbers >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+def _dealt(share: np.ndarray, docs, places, values, known: bool) -> Iterator[dict]:
+    """One packed row per share, of entries in order of document and place."""
     order = np.argsort(share, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
         if len(part):
@@ -81,10 +82,28 @@ def _index_rows(numbers, docs, places, values, known: bool, shares: int) -> Iter
             }
 
 
-def repeated_blocks(docs: DataFrame, words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc, places, sources``: the blocks of a document that a document with a smaller id
-    holds too, as the position of their first word and such a document.  A document has several rows."""
-    shares = default_partitions(docs.sparkSession)
+def _entries(rows: list[dict], kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, places and values of packed rows."""
+    parts = [(np.repeat(_unpacked(r["docs"], np.int64), _unpacked(r["counts"], np.uint32)),
+              np.cumsum(_unpacked(r["places"], np.uint32), dtype=np.uint32), _unpacked(r["numbers"], kind)) for r in rows]
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, kind)
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _home(docs: np.ndarray, shares: int) -> np.ndarray:
+    """The share of documents in which a document is parsed; ``home_of`` is the same in SQL."""
+    own, at = np.unique(docs, return_inverse=True)
+    return np.array([zlib.crc32(str(d).encode()) % shares for d in own.tolist()], dtype=np.int64)[at]
+
+
+def home_of(doc: str, shares: int) -> Column:
+    return (F.crc32(F.col(doc).cast("string")) % shares).cast("int")
+
+
+def repeated_blocks(docs: DataFrame, shares: int, words: int = BLOCK_WORDS) -> DataFrame:
+    """Blocks that a document with a smaller id holds too, packed by the share of documents that
+    they belong to: the position of a block's first word and the id of such a document."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,41 +111,25 @@ def repeated_blocks(docs: DataFrame, words: int = BLOCK_WORDS) -> DataFrame:
             for start, stop in text_slices(batch["text"], GATHERED_BYTES):
                 numbers, own, places = _blocks(batch["text"].slice(start, stop - start), ids[start:stop], words)
                 source = _earliest(numbers, own)
+                share = ((numbers >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
                 for known in (True, False):
                     at = np.flatnonzero((source < own) == known)
-                    rows = _index_rows(numbers[at], own[at], places[at], (source if known else numbers)[at], known, shares)
-                    for row in rows:
-                        yield pa.RecordBatch.from_pylist([row], schema=sent)
+                    for row in _dealt(share[at], own[at], places[at], (source if known else numbers)[at], known):
+                        yield pa.RecordBatch.from_pylist([row], schema=packed)
 
     def settle(table: pa.Table) -> pa.Table:
-        own, places, sources = [], [], []
-        asked = []
-        for row in table.to_pylist():
-            part = (np.repeat(_unpacked(row["docs"], np.int64), _unpacked(row["counts"], np.uint32)),
-                    np.cumsum(_unpacked(row["places"], np.uint32), dtype=np.uint32))
-            if row["known"]:
-                own.append(part[0])
-                places.append(part[1])
-                sources.append(_unpacked(row["numbers"], np.int64))
-            else:
-                asked.append((*part, _unpacked(row["numbers"], np.uint64)))
-        if asked:
-            docs_, places_, numbers = (np.concatenate(x) for x in zip(*asked))
-            source = _earliest(numbers, docs_)
-            at = source < docs_
-            own.append(docs_[at])
-            places.append(places_[at])
-            sources.append(source[at])
-        own, places, sources = (np.concatenate(x) for x in (own, places, sources))
-        order = np.argsort(own, kind="stable")
+        rows = table.to_pylist()
+        own, places, sources = _entries([r for r in rows if r["known"]], np.int64)
+        asked, asked_places, numbers = _entries([r for r in rows if not r["known"]], np.uint64)
+        source = _earliest(numbers, asked)
+        at = source < asked
+        own, places, sources = (np.concatenate(x) for x in ((own, asked[at]), (places, asked_places[at]), (sources, source[at])))
+        order = np.lexsort((places, own))
         own = own[order]
-        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else order
-        ends = pa.array(np.append(first, len(own)), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (places[order].astype(np.int32), sources[order])]
-        return pa.table([pa.array(own[first]), *lists], ["doc", "places", "sources"])
+        return pa.Table.from_pylist(list(_dealt(_home(own, shares), own, places[order], sources[order], True)), schema=packed)
 
-    sent = pa.schema([("share", pa.int32()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("docs", "counts", "places", "numbers")]])
-    return docs.mapInArrow(send, _PACKED).groupBy("share").applyInArrow(settle, "doc long, places array<int>, sources array<long>")
+    packed = pa.schema([("share", pa.int32()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("docs", "counts", "places", "numbers")]])
+    return docs.mapInArrow(send, _PACKED).groupBy("share").applyInArrow(settle, _PACKED)
 
 
 def phrases(places: np.ndarray, sources: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,34 +151,37 @@ def remove_repeated_passages(docs: DataFrame, words: int = BLOCK_WORDS) -> DataF
     that share an id each is parsed, but none repeats the other.  A NULL id comes last; a NULL
     text has no words.  Ids are whole numbers.
     """
+    shares = default_partitions(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), "text")
-    known = repeated_blocks(texts.select("doc", "text"), words)
-    known = known.groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("sources")).alias("sources"))
+    known = repeated_blocks(texts.select("doc", "text"), shares, words)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, removed, kept, found = [], [], [], []
-            for text, places, sources in zip(batch["text"], batch["places"], batch["sources"]):
-                split = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                sizes.append(len(split))
-                found.append([])
+    def parse(texts: pa.Table, known: pa.Table) -> pa.Table:
+        own, places, sources = _entries(known.to_pylist(), np.int64)
+        order = np.argsort(own, kind="stable")
+        own, places, sources = own[order], places[order], sources[order]
+        ids = texts["doc"].to_numpy()
+        sizes, removed, kept, found = [], [], [], []
+        for text, low, high in zip(texts["text"], np.searchsorted(own, ids), np.searchsorted(own, ids, side="right")):
+            split = text.as_buffer().to_pybytes().split() if text.is_valid else []
+            sizes.append(len(split))
+            found.append([])
+            if high > low:
                 stays = np.ones(len(split), dtype=bool)
-                if places.is_valid and len(places.values):
-                    for at, n, source in zip(*phrases(places.values.to_numpy(), sources.values.to_numpy(), words)):
-                        stays[at : at + n] = False
-                        found[-1].append({"start": int(at), "length": int(n), "source": int(source)})
-                    split = compress(split, stays.tolist())
-                removed.append(int(len(stays) - stays.sum()))
-                kept.append(b" ".join(split))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string()), pa.array(found, phrase_list)],
-                ["doc_id", "n_words", "n_removed", "kept_text", "phrases"],
-            )
+                for at, n, source in zip(*phrases(places[low:high].astype(np.int64), sources[low:high], words)):
+                    stays[at : at + n] = False
+                    found[-1].append({"start": int(at), "length": int(n), "source": int(source)})
+                split = list(compress(split, stays.tolist()))
+            removed.append(sizes[-1] - len(split))
+            kept.append(b" ".join(split))
+        return pa.table(
+            [texts["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+             pa.array(kept, pa.binary()).cast(pa.string()), pa.array(found, phrase_list)],
+            ["doc_id", "n_words", "n_removed", "kept_text", "phrases"],
+        )
 
     phrase_list = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())]))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(known, "doc", "left").select("doc_id", "text", "places", "sources").mapInArrow(
+    return texts.withColumn("share", home_of("doc", shares)).groupBy("share").cogroup(known.groupBy("share")).applyInArrow(
         parse, f"doc_id {id_type}, n_words long, n_removed long, kept_text string, "
         "phrases array<struct<start: long, length: long, source: long>>",
     )
