@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, cell_runs: int = CELL_RU
     stars = banded.join(centres, "bucket").select("centre", "doc_id", "n_shingles").distinct()
     stars = stored(stars, "stars")
 
-    parts = stars.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / cell_runs).alias("parts"))
+    # Stored, so that Spark may split the star of a large group when it joins the two.
+    parts = stored(stars.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / cell_runs).alias("parts")), "cell-parts")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     meeting = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).cast("long").alias("one"), F.lit(0).cast("long").alias("other")))).otherwise(
         F.transform(
@@ -188,7 +189,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, cell_runs: int = CELL_RU
     wanted = members.join(distinct.select("doc_id", *same), "doc_id")
     cell_type = wanted.schema["cells"].dataType.simpleString()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = texts.join(members, "doc_id").mapInArrow(
+    # Members grow with the corpus, so they are never sent to every executor, however few there are.
+    found = texts.join(members.hint("merge"), "doc_id").mapInArrow(
         _member_sets, f"doc_id {id_type}, found_a long, found_b long, runs binary, cells {cell_type}"
     )
     # An id with several texts is held to the one whose set it stands for.
