@@ -226,5 +226,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80, cell_runs: int = CELL_RU
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without those that are linked to a kept one, with all their columns."""
-    dropped = near_duplicates(docs, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped.withColumnRenamed("doc_id", "dropped_id"), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    dropped = near_duplicates(docs, percent).filter("not kept").select(F.struct("doc_id").alias("key")).distinct()
+    keyed = docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("document"))
+    return keyed.join(dropped, "key", "left_anti").select("document.*")

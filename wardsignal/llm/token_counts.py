@@ -83,7 +83,7 @@ class CountTree:
 
     def _find(self, at: int) -> tuple[int, int]:
         """The leaf that holds the place ``at``, and the place within it."""
-        i = 1
+        i, at = 1, min(at, self._chars[1])
         while i < self._size:
             i *= 2
             if at > self._chars[i]:
