@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import col
+from ..sources.stage import run_folder
 from . import prepare
 from .metrics import roc_auc
 
@@ -89,13 +90,17 @@ def model_input(df: DataFrame, prep: Preprocessing, keep: list, label: str | Non
     return filled.select(*keep, *extra, vec)
 
 
-def right_sized(data: DataFrame, n_rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Fewer, fuller partitions for iterative fitting: every optimiser round or tree
-    level is a Spark job over all partitions, so a small training set spread over
-    many partitions pays task overhead per round.  Large inputs keep
-    ``ceil(n / rows_per_partition)`` partitions."""
-    want = max(1, -(-int(n_rows) // rows_per_partition))
-    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
+def stage_fit_rows(data: DataFrame, partitions: int, key: str = "stay_id") -> DataFrame:
+    """``data`` stored once, read back and dealt to ``partitions`` by its key, in key order.
+
+    Every boosting round, tree level or optimiser step is a Spark job over these rows, so they
+    are kept apart from the plan that made them.  Tree fits draw their samples per partition; a
+    fixed number of partitions keeps a fitted model the same on every cluster.
+    """
+    path = run_folder(data.sparkSession, "fit-rows")
+    data.write.parquet(path)
+    stored = data.sparkSession.read.schema(data.schema).parquet(path)
+    return stored.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def with_weights(data: DataFrame, weights: dict) -> DataFrame:
@@ -107,6 +112,16 @@ def weights_of(train: DataFrame, label: str, scheme: str) -> dict:
     return {int(r["target"]): float(r["weight"] if r["weight"] is not None else 1.0) for r in rows}
 
 
+#: The deepest tree that MLlib grows.
+DEEPEST = 30
+
+
+def refuse_cut_trees(model, setting: dict) -> None:
+    """Fail a fit of unlimited depth whose trees reached MLlib's limit, as they may be cut short."""
+    if "max_depth" in setting and setting["max_depth"] is None and any(t.depth >= DEEPEST for t in model.trees):
+        raise RuntimeError(f"a tree of unlimited depth reached {DEEPEST} levels; set max_depth")
+
+
 def logistic(c_value: float, weight_sum: float, max_iter: int = 3000) -> LogisticRegression:
     """L2 logistic regression minimising ``C Σ w logloss + ½‖β‖²`` on pre-scaled inputs:
     MLlib's objective divided by ``C Σ w`` (its loss is a weighted mean)."""
@@ -117,10 +132,10 @@ def logistic(c_value: float, weight_sum: float, max_iter: int = 3000) -> Logisti
 
 
 def forest(n_trees: int, max_depth, min_leaf: int, seed: int = 42) -> RandomForestClassifier:
-    """Class-weighted forest; an unlimited depth maps to MLlib's maximum of 30."""
+    """Class-weighted forest; an unlimited depth becomes MLlib's maximum, see ``refuse_cut_trees``."""
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=int(n_trees),
-        maxDepth=30 if max_depth is None else int(max_depth), minInstancesPerNode=int(min_leaf), seed=seed,
+        maxDepth=DEEPEST if max_depth is None else int(max_depth), minInstancesPerNode=int(min_leaf), seed=seed,
     )
 
 
@@ -218,7 +233,8 @@ def cross_validated_auc(
         if "x" in data.columns:
             train, held = fold_scaled(train, held)
         agg = train.agg(F.sum("weight"), F.count(F.lit(1))).first()
-        model = estimator(family, setting, float(agg[0] or 1.0), seed).fit(right_sized(train, agg[1]))
+        model = estimator(family, setting, float(agg[0] or 1.0), seed).fit(train)
+        refuse_cut_trees(model, setting)
         scored = positive_probability(model.transform(held))
         auc = roc_auc(scored, "label", "probability").first()["roc_auc"]
         return setting_text(setting), auc

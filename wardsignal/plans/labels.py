@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from ..operators import outcomes
 from ..sources import stage
 from .context import study_data
 
-log = logging.getLogger(__name__)
 
 
 def match_dictionary_events_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
@@ -29,7 +27,7 @@ def match_dictionary_events_job(spark: SparkSession, root: str, study: Study = I
 def build_horizon_labels(spark: SparkSession, root: str, out_dir: str, study: Study = ICU_PRESET) -> DataFrame:
     """Censoring-aware labels for every cohort stay and horizon, checked and stored.
 
-    Raises when an event time lies outside its prediction window, logs the
+    Raises when an event time lies outside its prediction window, prints the
     per-horizon base, eligible and positive counts, and writes the table (with the
     window settings) to ``out_dir``.
     """
@@ -38,8 +36,7 @@ def build_horizon_labels(spark: SparkSession, root: str, out_dir: str, study: St
     if bad:
         raise RuntimeError(f"event times outside their prediction window, e.g. {bad}")
     for r in outcomes.label_summary(labels).orderBy("horizon_hours").collect():
-        log.info("%s h labels: %s stays, %s eligible, %s positive", r["horizon_hours"], r["n_base"],
-                 r["n_eligible"], r["n_positive"])
+        print(f"{r['horizon_hours']} h labels: {r['n_base']} stays, {r['n_eligible']} eligible, {r['n_positive']} positive")
     stage.write_stage(labels, f"{out_dir}/horizon_labels", study.window_settings(), overwrite=True)
     return labels
 

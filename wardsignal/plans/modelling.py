@@ -6,6 +6,8 @@ example scoring and explaining) fit it once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ class Fitted:
 
 
 def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, seed: int = 42,
-               prep: models.Preprocessing | None = None) -> Fitted:
+               prep: models.Preprocessing | None = None, partitions: int = ICU_PRESET.fit_partitions) -> Fitted:
     """Fit one model family on ``train`` (preparation fitted on the same rows unless given)."""
     if prep is None:
         prep = models.fit_preprocessing(train, predictors, scale=(family == "logistic"))
@@ -50,9 +52,10 @@ def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, s
     data = models.model_input(train, prep, ["stay_id"], "target")
     scheme = "boosting" if family == "boosted" else "balanced"
     data = models.with_weights(data, models.weights_of(train, "target", scheme))
-    agg = data.agg(F.sum("weight"), F.count(F.lit(1))).first()
-    data = models.right_sized(data, agg[1]).persist()
-    model = models.estimator(family, setting, float(agg[0] or 1.0), seed).fit(data)
+    data = models.stage_fit_rows(data, partitions).persist()
+    total = data.agg(F.sum("weight")).first()[0]
+    model = models.estimator(family, setting, float(total or 1.0), seed).fit(data)
+    models.refuse_cut_trees(model, setting)
     data.unpersist()
     return Fitted(family, model, prep)
 
@@ -119,7 +122,7 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
             data = models.model_input(folds, t.preprocessing(), ["stay_id", "fold"], "target")
         scheme = "boosting" if family == "boosted" else "balanced"
         data = models.with_weights(data, models.weights_of(t.train, "target", scheme))
-        data = models.right_sized(data, data.count()).persist()
+        data = models.stage_fit_rows(data, study.fit_partitions).persist()
         results = models.cross_validated_auc(data, family, _search_spaces(study)[family], study.tuning_folds,
                                              parallelism, study.seed)
         data.unpersist()
@@ -162,9 +165,7 @@ def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESE
                         out_csv: str | None = None) -> DataFrame:
     """Per horizon: cohort size, positive rate, split sizes, class weight and test metrics
     of one boosted model with fixed settings."""
-    rows = []
-    scored_parts = []
-    for h in sorted(study.horizons):
+    def one(h: int) -> tuple[tuple, DataFrame]:
         t = training_data(spark, root, study, h)
         overlap = audits.split_overlap(t.split).first()
         if overlap["n_overlap_subjects"]:
@@ -175,12 +176,20 @@ def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESE
         pos = sum(v[1] for v in c.values())
         train_n, train_pos = c.get("train", (0, 0))
         weight = (train_n - train_pos) / max(train_pos, 1)
-        f = _memo((id(spark), root, study, "sweep", h, models.setting_text(setting)),
-                  lambda t=t: fit_family(t.train, t.predictors, "boosted", setting, study.seed, t.preprocessing()))
+        if h == study.primary_horizon:
+            f = _fitted_on_train(spark, root, study, "boosted", setting)
+        else:
+            f = _memo((id(spark), root, study, "sweep", h, models.setting_text(setting)),
+                      lambda: fit_family(t.train, t.predictors, "boosted", setting, study.seed, t.preprocessing()))
         scored = f.scorer(["stay_id"])(t.test).withColumn("horizon_hours", F.lit(int(h)))
-        scored_parts.append(scored)
-        rows.append((study.observation_hours, int(h), n, pos / n if n else None, train_n, c.get("test", (0, 0))[0], weight))
-    sizes = spark.createDataFrame(rows, "observation_hours int, horizon_hours int, cohort_n bigint, positive_rate double, "
+        sizes = (study.observation_hours, int(h), n, pos / n if n else None, train_n, c.get("test", (0, 0))[0], weight)
+        # Stored: every metric reads the scores, and scoring walks all trees.
+        return sizes, scored.select("stay_id", "horizon_hours", "label", "probability", "predicted").persist()
+
+    # Boosting is a long chain of small jobs, so the horizons are fitted side by side.
+    with ThreadPoolExecutor(max_workers=len(study.horizons)) as pool:
+        rows, scored_parts = zip(*pool.map(one, sorted(study.horizons)))
+    sizes = spark.createDataFrame(list(rows), "observation_hours int, horizon_hours int, cohort_n bigint, positive_rate double, "
                                         "train_n bigint, test_n bigint, scale_pos_weight double")
     scored = scored_parts[0]
     for p in scored_parts[1:]:

@@ -7,7 +7,6 @@ silently re-typed result downstream.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +95,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list | None =
             raise KeyError(f"{name}: no declared columns {missing}")
         schema = StructType([schema[c] for c in columns])
     path = table_path(root, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"source table {name!r} not found at {path}")
     _check_columns(spark, path, name, schema)
     return spark.read.schema(schema).parquet(path)
 
