@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from ..sources import stage
 from .context import study_data
 
 
-
 def match_dictionary_events_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Infusion rows labelled as vasopressors and procedure rows labelled as ventilation."""
     d = study_data(spark, root, study)
