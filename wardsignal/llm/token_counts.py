@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .tokens import vocabulary
+from .words import text_slices
 
 #: Characters in a leaf, at least.
 LEAF_CHARS = 256
@@ -109,6 +110,13 @@ class CountTree:
         self._tokens[i] = self._tokens[2 * i] + self._tokens[2 * i + 1]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of each batch with a few MB of text, so that few trees are in memory at once."""
+    for batch in batches:
+        for start, stop in text_slices(batch["text"]):
+            yield batch.slice(start, stop - start)
+
+
 def count_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The input's ``doc_id`` and ``text`` with ``leaf_chars`` and ``leaf_tokens``, the tree's leaves.
 
@@ -116,7 +124,7 @@ def count_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary(tokenizer_folder).ids
-        for batch in batches:
+        for batch in _slices(batches):
             sums = [CountTree(t or "", encode).leaf_sums() for t in batch["text"].to_pylist()]
             leaves = [pa.array([s[k] for s in sums], pa.list_(pa.int32())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], *leaves], ["doc_id", "text", "leaf_chars", "leaf_tokens"])
@@ -148,7 +156,7 @@ def recount_edited(counted: DataFrame, tokenizer_folder: str | None = None) -> D
         encode = vocabulary(tokenizer_folder).ids
         kinds = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int32())] * 2
         names = ["doc_id", "tokens_before", "tokens_after", "encoded_chars", "text", "leaf_chars", "leaf_tokens"]
-        for batch in batches:
+        for batch in _slices(batches):
             inputs = [batch[c].to_pylist() for c in ("text", "leaf_chars", "leaf_tokens", "edits")]
             rows = [edited(*row, encode) for row in zip(*inputs)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]], names)
