@@ -14,6 +14,7 @@ JOBS = {
     "window_lab_readings": features.window_lab_readings_job,
     "reading_stats": features.reading_stats_job,
     "latest_reading": features.latest_reading_job,
+    "hourly_sequences": features.hourly_sequences_job,
     "decode_feature_items": features.decode_feature_items_job,
     "drop_implausible_readings": features.drop_implausible_readings_job,
     "implausible_drop_report": features.implausible_drop_report_job,

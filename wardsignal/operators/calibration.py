@@ -4,6 +4,7 @@ the k-fold calibrated ensemble."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -12,6 +13,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import cols
+
 
 def fit_isotonic(df: DataFrame, score: str, label: str, weight: str | None = None) -> IsotonicRegressionModel:
     """Non-decreasing step map of ``score`` minimising squared error to ``label``.
@@ -50,46 +53,42 @@ def sigmoid_expression(a: float, b: float, score: str) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col(score) + F.lit(b))))
 
 
-def fold_ensemble(
-    train: DataFrame,
-    fold_col: str,
-    k: int,
-    fit_score: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
-    label: str,
-    score: str = "probability",
-    key: str = "stay_id",
-) -> Callable[[DataFrame], DataFrame]:
-    """Calibrated ensemble: per fold, refit the model on the other folds, fit an
-    isotonic map on the held-out fold's scores; the result averages the k
-    calibrated models.
-
-    ``fit_score(train_rows)`` fits a model and returns a scorer that adds ``score``
-    to a DataFrame (keeping ``key``).  Returns a scorer giving ``(key, calibrated)``;
-    the k member outputs are joined on ``key``.
+class FoldEnsemble:
+    """Models that each left out one fold, with the isotonic map of their left-out scores.
+
+    ``members`` are pairs of a model with ``add_probability(df, out)`` and its map.  The
+    calibrated score is the members' mean, added to the rows in one pass.
+    """
+
+    def __init__(self, members: list):
+        self.members = members
+
+    def add_score(self, df: DataFrame, out: str = "calibrated") -> DataFrame:
+        columns = df.columns
+        for i, (model, isotonic) in enumerate(self.members):
+            df = apply_isotonic(isotonic, model.add_probability(df, f"_raw{i}"), f"_raw{i}", f"_cal{i}")
+        mean = sum(F.col(f"_cal{i}") for i in range(len(self.members))) / F.lit(float(len(self.members)))
+        return df.select(*cols(columns), mean.alias(out))
+
+
+def fold_ensemble(train: DataFrame, fold_col: str, k: int, fit: Callable, label: str) -> FoldEnsemble:
+    """Per fold: ``fit`` a model on the other folds and an isotonic map on this fold's scores.
+
+    Folds are fitted side by side, each as its own Spark jobs.
     """
     sizes = {r[fold_col]: r["n"] for r in train.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    members = []
-    for f in range(k):
-        # A fold can be empty when the train part is tiny; it then contributes no member.
-        if not sizes.get(f) or sizes.get(f) == total:
-            continue
-        scorer = fit_score(train.filter(F.col(fold_col) != f))
-        held = scorer(train.filter(F.col(fold_col) == f))
-        iso = fit_isotonic(held, score, label)
-        members.append((scorer, iso))
-    if not members:
+    # A fold can be empty when the train part is tiny; it then contributes no member.
+    folds = [f for f in range(k) if sizes.get(f) and sizes[f] < sum(sizes.values())]
+    if not folds:
         raise ValueError("calibration needs at least two non-empty folds")
 
-    def apply(df: DataFrame) -> DataFrame:
-        out = None
-        for i, (scorer, iso) in enumerate(members):
-            part = apply_isotonic(iso, scorer(df), score, f"_cal{i}").select(key, f"_cal{i}")
-            out = part if out is None else out.join(part, key)
-        mean = sum(F.col(f"_cal{i}") for i in range(len(members))) / F.lit(float(len(members)))
-        return out.select(key, mean.alias("calibrated"))
+    def member(fold: int) -> tuple:
+        model = fit(train.filter(F.col(fold_col) != fold))
+        held = model.add_probability(train.filter(F.col(fold_col) == fold), "_score")
+        return model, fit_isotonic(held, "_score", label)
 
-    return apply
+    with ThreadPoolExecutor(max_workers=len(folds)) as pool:
+        return FoldEnsemble(list(pool.map(member, folds)))
 
 
 def probability_of_positive(df: DataFrame, col: str = "probability") -> Column:

@@ -22,11 +22,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import col
-from ..sources.stage import run_folder
+from ..sources.stage import stored
 from . import prepare
 from .metrics import roc_auc
 
@@ -80,14 +80,29 @@ def with_scaling(prep: Preprocessing, rows: DataFrame) -> Preprocessing:
     return Preprocessing(list(prep.predictors), dict(prep.fills), scaling)
 
 
+def input_values(prep: Preprocessing) -> Column:
+    """The model inputs of a row as an array: filled predictors, then their missing indicators,
+    scaled where the preparation says so."""
+    filled = {c: F.coalesce(col(c).cast("double"), F.lit(float(prep.fills.get(c, 0.0)))) for c in prep.predictors}
+    missing = {f"{c}_missing": col(c).isNull().cast("double") for c in prepare.value_columns(prep.predictors)}
+    values = filled | missing
+    for c, (mean, scale) in prep.scaling.items():
+        values[c] = (values[c] - F.lit(mean)) / F.lit(scale)
+    return F.array(*[values[c] for c in prep.columns])
+
+
 def model_input(df: DataFrame, prep: Preprocessing, keep: list, label: str | None = None) -> DataFrame:
     """``keep`` columns, the optional ``label`` as double, and the ``features`` vector."""
-    filled = prepare.apply_fill(df, prep.predictors, prep.fills)
-    if prep.scaling:
-        filled = prepare.apply_standardizer(filled, prep.scaling)
-    vec = array_to_vector(F.array(*[col(c).cast("double") for c in prep.columns])).alias("features")
     extra = [F.col(label).cast("double").alias("label")] if label else []
-    return filled.select(*keep, *extra, vec)
+    return df.select(*keep, *extra, array_to_vector(input_values(prep)).alias("features"))
+
+
+def add_probability(df: DataFrame, model, prep: Preprocessing, out: str) -> DataFrame:
+    """``df`` with the model's positive-class probability as a further column ``out``."""
+    inputs = f"{out}_inputs"
+    names = {model.featuresCol: inputs, model.probabilityCol: out, model.rawPredictionCol: "", model.predictionCol: ""}
+    scored = model.transform(df.withColumn(inputs, array_to_vector(input_values(prep))), names)
+    return scored.withColumn(out, vector_to_array(out)[1]).drop(inputs)
 
 
 def stage_fit_rows(data: DataFrame, partitions: int, key: str = "stay_id") -> DataFrame:
@@ -97,10 +112,7 @@ def stage_fit_rows(data: DataFrame, partitions: int, key: str = "stay_id") -> Da
     are kept apart from the plan that made them.  Tree fits draw their samples per partition; a
     fixed number of partitions keeps a fitted model the same on every cluster.
     """
-    path = run_folder(data.sparkSession, "fit-rows")
-    data.write.parquet(path)
-    stored = data.sparkSession.read.schema(data.schema).parquet(path)
-    return stored.repartition(partitions, key).sortWithinPartitions(key)
+    return stored(data, "fit-rows").repartition(partitions, key).sortWithinPartitions(key)
 
 
 def with_weights(data: DataFrame, weights: dict) -> DataFrame:
@@ -188,10 +200,9 @@ def setting_text(setting: dict) -> str:
 
 
 def model_input_array(df: DataFrame, prep: Preprocessing, keep: list, label: str | None = None) -> DataFrame:
-    """Like ``model_input`` but unscaled, with the inputs as an array column ``x``."""
-    filled = prepare.apply_fill(df, prep.predictors, prep.fills)
+    """Like ``model_input``, with the inputs as an array column ``x``."""
     extra = [F.col(label).cast("double").alias("label")] if label else []
-    return filled.select(*keep, *extra, F.array(*[col(c).cast("double") for c in prep.columns]).alias("x"))
+    return df.select(*keep, *extra, input_values(prep).alias("x"))
 
 
 def fold_scaled(train: DataFrame, held: DataFrame) -> tuple:

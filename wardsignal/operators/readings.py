@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ICU_PRESET, STATISTICS, Study
-from ..functions.time import add_hours, hours_between
+from ..functions.time import add_hours, hours_between, whole_hours_between
 
 READING_COLUMNS = ["source", "key_id", "itemid", "charttime", "valuenum", "feature_name"]
 
@@ -169,6 +169,38 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_sequences(readings: DataFrame, cohort: DataFrame, study: Study = ICU_PRESET) -> DataFrame:
+    """``(stay_id, hour, feature_name, n_readings, value, hours_since)`` for every cohort stay,
+    hour of the observation window and feature.
+
+    ``value`` is the latest reading so far (at one charttime the highest) and ``hours_since``
+    its age at the end of the hour; a reading at the window's end belongs to the last hour.
+    One aggregate per (stay, feature) holds all hours, so the hours need no window or sort.
+    """
+    hours = range(study.observation_hours)
+    hour = F.least(whole_hours_between("intime", "charttime"), F.lit(study.observation_hours - 1))
+    timed = readings.join(cohort.select("stay_id", "intime"), "stay_id").withColumn("_hour", hour)
+    point = F.struct("charttime", "valuenum")
+    seen = timed.groupBy("stay_id", "feature_name").agg(
+        *[F.count_if(F.col("_hour") == h).alias(f"_n{h}") for h in hours],
+        *[F.max(F.when(F.col("_hour") <= h, point)).alias(f"_last{h}") for h in hours],
+    )
+    names = F.explode(F.array(*[F.lit(n) for n in study.feature_names])).alias("feature_name")
+    steps = F.array(*[
+        F.struct(
+            F.lit(h).alias("hour"),
+            F.coalesce(F.col(f"_n{h}"), F.lit(0).cast("bigint")).alias("n_readings"),
+            F.col(f"_last{h}.valuenum").alias("value"),
+            hours_between(f"_last{h}.charttime", add_hours("intime", h + 1)).alias("hours_since"),
+        )
+        for h in hours
+    ])
+    grid = cohort.select("stay_id", "intime", names).join(seen, ["stay_id", "feature_name"], "left")
+    return grid.select("stay_id", "feature_name", F.explode(steps).alias("s")).select(
+        "stay_id", "s.hour", "feature_name", "s.n_readings", "s.value", "s.hours_since"
+    )
+
+
 def wide_features(readings: DataFrame, names: list, statistics=STATISTICS) -> DataFrame:
     """Long readings → one row per stay with ``<feature>_<stat>`` columns.
 

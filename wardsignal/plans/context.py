@@ -1,19 +1,22 @@
 """Shared lazy building blocks of the jobs over one source folder.
 
-``StudyData`` reads the raw tables once per session and exposes the derived
+``StudyData`` reads the raw tables once and exposes the derived
 DataFrames (cohort, window readings, feature matrix, labels ...) as lazily built
 properties, so the jobs compose one Catalyst plan from the same definitions
 instead of repeating them.
 
 The one-row-per-stay tables every later job starts from (cohort, feature matrix,
 labels) and the plausible window readings are persisted (memory, spilling to
-disk): each is computed once per session instead of once per consuming job.  A
-lost cached block is recomputed from its lineage, which is deterministic.
+disk): each is computed once instead of once per consuming job.  A lost cached
+block is recomputed from its lineage, which is deterministic.  ``study_data`` hands
+the same object to every job while the source files stay as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
+from threading import Lock, RLock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +26,7 @@ from ..config import ICU_PRESET, Study
 from ..operators import cohort as cohort_ops
 from ..operators import outcomes, readings, static
 from ..session import ensure_job_settings
-from ..sources.tables import read_table
-
-_CACHE: dict = {}
+from ..sources.tables import files_state, read_table
 
 
 class StudyData:
@@ -34,9 +35,33 @@ class StudyData:
         self.root = root
         self.study = study
         self.persist = persist
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        self._kept: list = []
+        self._results: dict = {}
+        self._locks: dict = {}
+        self._guard = Lock()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` persisted until ``close``."""
+        if not self.persist:
+            return df
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def shared(self, key: tuple, build: Callable):
+        """What ``build`` returns, built once per key; other keys can be built meanwhile."""
+        with self._guard:
+            lock = self._locks.setdefault(key, RLock())
+        with lock:
+            if key not in self._results:
+                self._results[key] = build()
+            return self._results[key]
+
+    def close(self) -> None:
+        """Gives up all kept tables and shared results."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+        self._results.clear()
 
     def table(self, name: str, columns: list | None = None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
@@ -47,7 +72,7 @@ class StudyData:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._keep(cohort_ops.first_episode_cohort(self.stays, self.study))
+        return self.keep(cohort_ops.first_episode_cohort(self.stays, self.study))
 
     @cached_property
     def window_vitals(self) -> DataFrame:
@@ -69,7 +94,7 @@ class StudyData:
     @cached_property
     def plausible_readings(self) -> DataFrame:
         """Window readings within their plausible ranges: the input of every summary."""
-        return self._keep(readings.drop_implausible(self.window_readings, self.study))
+        return self.keep(readings.drop_implausible(self.window_readings, self.study))
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -90,7 +115,7 @@ class StudyData:
     @cached_property
     def matrix(self) -> DataFrame:
         """The wide feature matrix with one-hot flags (no labels)."""
-        return self._keep(static.feature_matrix(self.cohort, self.plausible_readings, self.statics, self.study))
+        return self.keep(static.feature_matrix(self.cohort, self.plausible_readings, self.statics, self.study))
 
     @cached_property
     def matrix_raw_categories(self) -> DataFrame:
@@ -109,7 +134,7 @@ class StudyData:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return self._keep(outcomes.horizon_labels(self.cohort, self.first_times, self.study))
+        return self.keep(outcomes.horizon_labels(self.cohort, self.first_times, self.study))
 
     def training_table(self, horizon: int | None = None, target: str = "deteriorated_composite") -> DataFrame:
         h = self.study.primary_horizon if horizon is None else horizon
@@ -126,9 +151,23 @@ class StudyData:
 
 
 def study_data(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> StudyData:
-    """One ``StudyData`` per (session, folder, study), reused across jobs."""
+    """The ``StudyData`` that jobs over one folder share, renewed when a source file has changed.
+
+    It hangs on the session object, so it ends with the session or with ``close_studies``.
+    """
     ensure_job_settings(spark)
-    key = (id(spark), root, study)
-    if key not in _CACHE:
-        _CACHE[key] = StudyData(spark, root, study)
-    return _CACHE[key]
+    studies = spark.__dict__.setdefault("_wardsignal_studies", {})
+    state = files_state(spark, root)
+    held = studies.get((root, study))
+    if held is None or held[0] != state:
+        if held is not None:
+            held[1].close()
+        held = studies[(root, study)] = (state, StudyData(spark, root, study))
+    return held[1]
+
+
+def close_studies(spark: SparkSession) -> None:
+    """Releases everything that jobs of this session keep for one another."""
+    studies = spark.__dict__.pop("_wardsignal_studies", {})
+    for _, data in studies.values():
+        data.close()

@@ -67,6 +67,12 @@ def latest_reading_job(spark: SparkSession, root: str, study: Study = ICU_PRESET
     return readings.latest_reading(study_data(spark, root, study).plausible_readings)
 
 
+def hourly_sequences_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
+    """Every cohort stay's first hours as hourly steps of all features."""
+    d = study_data(spark, root, study)
+    return readings.hourly_sequences(d.plausible_readings, d.cohort, study)
+
+
 def pivot_reading_features_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Wide ``<feature>_<stat>`` statistics for every cohort stay (NULL when unmeasured)."""
     d = study_data(spark, root, study)

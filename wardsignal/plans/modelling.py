@@ -1,6 +1,6 @@
-"""Model jobs: fit, score, tune, calibrate, compare, sweep horizons, save and serve.
+"""Model jobs: fit, score, tune, calibrate and sweep horizons.
 
-Fitted models are kept per session and folder, so jobs that share a model (for
+Fitted models are kept with the study's data, so jobs that share a model (for
 example scoring and explaining) fit it once.
 """
 
@@ -13,20 +13,10 @@ from pyspark.sql import functions as F
 
 from ..config import BOOSTED_BEST, BOOSTED_GRID, FOREST_GRID, FOREST_SETTINGS, ICU_PRESET, LOGISTIC_C_GRID, Study
 from ..operators import audits, calibration, models, prepare
-from ..operators.static import category_levels
 from ..sources import stage
 from . import evaluation
 from .context import study_data
-from .prepare import training_data
-
-_FITS: dict = {}
-
-
-def _memo(key, build):
-    if key not in _FITS:
-        _FITS[key] = build()
-    return _FITS[key]
-
+from .prepare import COMPOSITE, TrainingData, training_data
 
 class Fitted:
     """A fitted model with the preparation it was fitted with."""
@@ -40,6 +30,9 @@ class Fitted:
             return models.score(self.model, data, keep)
         return apply
 
+    def add_probability(self, df: DataFrame, out: str = "probability") -> DataFrame:
+        return models.add_probability(df, self.model, self.prep, out)
+
 
 def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, seed: int = 42,
                prep: models.Preprocessing | None = None, partitions: int = ICU_PRESET.fit_partitions) -> Fitted:
@@ -62,8 +55,8 @@ def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, s
 
 def _logistic_all_rows(spark, root, study) -> Fitted:
     t = training_data(spark, root, study)
-    return _memo((id(spark), root, study, "logistic_all"),
-                 lambda: fit_family(t.table, t.predictors, "logistic", {"C": 1.0}, study.seed))
+    return t.data.shared(("fit", "logistic", "all rows"),
+                         lambda: fit_family(t.table, t.predictors, "logistic", {"C": 1.0}, study.seed))
 
 
 def fit_logistic_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
@@ -79,24 +72,24 @@ def score_rows_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) ->
     return f.scorer(["stay_id"])(t.table).select("stay_id", "probability", "predicted")
 
 
-def _fitted_on_train(spark, root, study, family: str, setting: dict) -> Fitted:
-    t = training_data(spark, root, study)
-    key = (id(spark), root, study, family, models.setting_text(setting))
-    return _memo(key, lambda: fit_family(t.train, t.predictors, family, setting, study.seed,
-                                         t.preprocessing(scale=(family == "logistic"))))
+def fitted_on_train(t: TrainingData, family: str, setting: dict) -> Fitted:
+    """The model of one family and setting, fitted on the train part."""
+    key = ("fit", family, models.setting_text(setting), t.horizon, t.target)
+    return t.data.shared(key, lambda: fit_family(t.train, t.predictors, family, setting, t.study.seed,
+                                                 t.preprocessing(scale=(family == "logistic"))))
 
 
 def fit_forest_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Class-balanced forest (400 trees, depth 8, 5 rows per leaf) scored on the test rows."""
     t = training_data(spark, root, study)
-    f = _fitted_on_train(spark, root, study, "forest", FOREST_SETTINGS)
+    f = fitted_on_train(t, "forest", FOREST_SETTINGS)
     return f.scorer(["stay_id"])(t.test).select("stay_id", "probability", "predicted")
 
 
 def fit_boosted_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Positive-weighted boosted trees with the preset best settings (400 trees, depth 4, rate 0.05, subsample 0.85), scored on the test rows."""
     t = training_data(spark, root, study)
-    f = _fitted_on_train(spark, root, study, "boosted", BOOSTED_BEST)
+    f = fitted_on_train(t, "boosted", BOOSTED_BEST)
     return f.scorer(["stay_id"])(t.test).select("stay_id", "probability", "predicted")
 
 
@@ -109,9 +102,13 @@ def _search_spaces(study: Study) -> dict:
 
 
 def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, families=("logistic", "forest", "boosted"),
-                  parallelism: int = 4) -> DataFrame:
-    """Mean 5-fold ROC-AUC of every tried setting per family; ``is_best`` marks the top one."""
+                  parallelism: int = 4, spaces: dict | None = None) -> DataFrame:
+    """Mean 5-fold ROC-AUC of every tried setting per family; ``is_best`` marks the top one.
+
+    ``spaces`` lists the settings to try per family, by default up to 15 of each grid.
+    """
     t = training_data(spark, root, study)
+    spaces = spaces or _search_spaces(study)
     folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
     rows = []
     for family in families:
@@ -123,7 +120,7 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
         scheme = "boosting" if family == "boosted" else "balanced"
         data = models.with_weights(data, models.weights_of(t.train, "target", scheme))
         data = models.stage_fit_rows(data, study.fit_partitions).persist()
-        results = models.cross_validated_auc(data, family, _search_spaces(study)[family], study.tuning_folds,
+        results = models.cross_validated_auc(data, family, spaces[family], study.tuning_folds,
                                              parallelism, study.seed)
         data.unpersist()
         best = max(range(len(results)), key=lambda i: (results[i][1] is not None, results[i][1] or 0.0, -i))
@@ -133,40 +130,39 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
 
 def random_search_tuning_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Up to 15 settings per family scored by 5-fold ROC-AUC."""
-    return _memo((id(spark), root, study, "search"), lambda: random_search(spark, root, study).persist())
-
+    d = study_data(spark, root, study)
+    return d.shared(("search",), lambda: random_search(spark, root, study))
 
-def calibrated_ensemble(spark, root, study, family: str, setting: dict):
-    """The 3-fold calibrated ensemble of one family fitted on the train part."""
-    t = training_data(spark, root, study)
 
-    def build():
-        folds = prepare.stratified_folds(t.train, "target", "stay_id", study.calibration_folds, study.seed).persist()
+def calibrated_on(train: DataFrame, predictors: list, fills: dict, family: str, setting: dict,
+                  study: Study = ICU_PRESET) -> calibration.FoldEnsemble:
+    """The calibrated ensemble of one family over the folds of ``train``."""
+    folds = stage.stored(prepare.stratified_folds(train, "target", "stay_id", study.calibration_folds, study.seed), "folds")
+    prep = models.Preprocessing(list(predictors), dict(fills))
+    fit = lambda rows: fit_family(rows, predictors, family, setting, study.seed, prep)
+    return calibration.fold_ensemble(folds, "fold", study.calibration_folds, fit, "target")
 
-        def fit_score(rows: DataFrame):
-            fills = models.Preprocessing(list(t.predictors), dict(t.fills))
-            return fit_family(rows, t.predictors, family, setting, study.seed, fills).scorer(["stay_id", "target"], None)
 
-        return calibration.fold_ensemble(folds, "fold", study.calibration_folds, fit_score, "target", "probability")
-
-    return _memo((id(spark), root, study, "calibrated", family, models.setting_text(setting)), build)
+def calibrated_ensemble(t: TrainingData, family: str, setting: dict) -> calibration.FoldEnsemble:
+    """The calibrated ensemble of one family fitted on the train part."""
+    return t.data.shared(("calibrated", family, models.setting_text(setting), t.horizon, t.target),
+                         lambda: calibrated_on(t.train, t.predictors, t.fills, family, setting, t.study))
 
 
 def calibrate_fold_ensemble_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Test rows scored by the raw logistic model and its 3-fold isotonic-calibrated ensemble."""
     t = training_data(spark, root, study)
     setting = {"C": 1.0}
-    raw = _fitted_on_train(spark, root, study, "logistic", setting).scorer(["stay_id", "target"], None)(t.test)
-    cal = calibrated_ensemble(spark, root, study, "logistic", setting)(t.test)
-    return raw.select("stay_id", "target", "probability").join(cal, "stay_id")
+    raw = fitted_on_train(t, "logistic", setting).add_probability(t.test)
+    return calibrated_ensemble(t, "logistic", setting).add_score(raw).select("stay_id", "target", "probability", "calibrated")
 
 
 def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESET, setting: dict = BOOSTED_BEST,
-                        out_csv: str | None = None) -> DataFrame:
+                        out_csv: str | None = None, target: str = COMPOSITE) -> DataFrame:
     """Per horizon: cohort size, positive rate, split sizes, class weight and test metrics
-    of one boosted model with fixed settings."""
+    of one boosted model with fixed settings, trained to predict the label ``target``."""
     def one(h: int) -> tuple[tuple, DataFrame]:
-        t = training_data(spark, root, study, h)
+        t = training_data(spark, root, study, h, target)
         overlap = audits.split_overlap(t.split).first()
         if overlap["n_overlap_subjects"]:
             raise RuntimeError(f"{h} h: subjects in both train and test: {overlap['sample']}")
@@ -176,15 +172,11 @@ def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESE
         pos = sum(v[1] for v in c.values())
         train_n, train_pos = c.get("train", (0, 0))
         weight = (train_n - train_pos) / max(train_pos, 1)
-        if h == study.primary_horizon:
-            f = _fitted_on_train(spark, root, study, "boosted", setting)
-        else:
-            f = _memo((id(spark), root, study, "sweep", h, models.setting_text(setting)),
-                      lambda: fit_family(t.train, t.predictors, "boosted", setting, study.seed, t.preprocessing()))
+        f = fitted_on_train(t, "boosted", setting)
         scored = f.scorer(["stay_id"])(t.test).withColumn("horizon_hours", F.lit(int(h)))
         sizes = (study.observation_hours, int(h), n, pos / n if n else None, train_n, c.get("test", (0, 0))[0], weight)
         # Stored: every metric reads the scores, and scoring walks all trees.
-        return sizes, scored.select("stay_id", "horizon_hours", "label", "probability", "predicted").persist()
+        return sizes, stage.stored(scored.select("stay_id", "horizon_hours", "label", "probability", "predicted"), "scores")
 
     # Boosting is a long chain of small jobs, so the horizons are fitted side by side.
     with ThreadPoolExecutor(max_workers=len(study.horizons)) as pool:
@@ -195,11 +187,11 @@ def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESE
     for p in scored_parts[1:]:
         scored = scored.unionByName(p)
     m = evaluation.evaluate(scored, "label", "probability", ["horizon_hours"])
-    out = sizes.join(m.select("horizon_hours", *evaluation.SIX_METRICS), "horizon_hours").orderBy("horizon_hours")
+    out = sizes.join(m.select("horizon_hours", *evaluation.SIX_METRICS), "horizon_hours", "left").orderBy("horizon_hours")
     out = out.select("observation_hours", "horizon_hours", "cohort_n", "positive_rate", "train_n", "test_n",
                      "scale_pos_weight", *evaluation.SIX_METRICS)
     if out_csv:
-        stage.export_csv(out.coalesce(1), out_csv, overwrite=True)
+        stage.export_csv(out.coalesce(1), out_csv)
     return out
 
 
@@ -208,56 +200,7 @@ def horizon_sensitivity_sweep_job(spark: SparkSession, root: str, study: Study =
     return horizon_sensitivity(spark, root, study, BOOSTED_BEST, f"{stage.run_folder(spark, 'sweep')}/horizon_sensitivity")
 
 
-def best_settings(search: DataFrame) -> dict:
-    import json
-
-    return {r["family"]: json.loads(r["setting"]) for r in search.filter(F.col("is_best") == 1).collect()}
-
-
-def train_tune_calibrate(spark: SparkSession, root: str, study: Study = ICU_PRESET, out_dir: str | None = None) -> DataFrame:
-    """Tune three families, fit the best setting of each on the train part, calibrate
-    each with the 3-fold isotonic ensemble, compare raw and calibrated test metrics,
-    pick the best by raw test ROC-AUC and store its bundle."""
-    t = training_data(spark, root, study)
-    best = best_settings(random_search_tuning_job(spark, root, study))
-    parts = []
-    for family in ("logistic", "forest", "boosted"):
-        setting = best[family]
-        f = _fitted_on_train(spark, root, study, family, setting)
-        raw = f.scorer(["stay_id", "target"], None)(t.test)
-        cal = calibrated_ensemble(spark, root, study, family, setting)(t.test).join(t.test.select("stay_id", "target"), "stay_id")
-        parts.append(raw.select(F.lit(family).alias("model"), F.lit("raw").alias("stage"), "target", F.col("probability").alias("score")))
-        parts.append(cal.select(F.lit(family).alias("model"), F.lit("calibrated").alias("stage"), "target", F.col("calibrated").alias("score")))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    table = evaluation.compare_models(scored, "target", "score", ["logistic", "forest", "boosted"]).persist()
-    winner = table.filter(F.col("best") == 1).first()["model"]
-    if out_dir:
-        f = _fitted_on_train(spark, root, study, winner, best[winner])
-        levels = category_levels(study_data(spark, root, study).matrix_raw_categories)
-        models.save_bundle(f"{out_dir}/bundle", winner, f.model, f.prep, levels, spark)
-    return table
-
-
-def train_tune_calibrate_models_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
-    return train_tune_calibrate(spark, root, study, stage.run_folder(spark, "models"))
-
-
-def save_and_serve(spark: SparkSession, root: str, folder: str, study: Study = ICU_PRESET) -> DataFrame:
-    """Save the logistic model with its preparation and levels, reload it and score the
-    test rows with both; returns both probabilities per row and whether they agree."""
-    t = training_data(spark, root, study)
-    f = _fitted_on_train(spark, root, study, "logistic", {"C": 1.0})
-    levels = category_levels(study_data(spark, root, study).matrix_raw_categories)
-    models.save_bundle(folder, "logistic", f.model, f.prep, levels, spark)
-    family, model, prep, _ = models.load_bundle(spark, folder)
-    served = Fitted(family, model, prep)
-    before = f.scorer(["stay_id"], None)(t.test).select("stay_id", F.col("probability").alias("probability_fitted"))
-    after = served.scorer(["stay_id"], None)(t.test).select("stay_id", F.col("probability").alias("probability_served"))
-    out = before.join(after, "stay_id")
-    return out.withColumn("identical", F.col("probability_fitted") == F.col("probability_served"))
-
-
-def save_and_serve_model_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
-    return save_and_serve(spark, root, stage.run_folder(spark, "serve"), study)
+def horizon_sensitivity_sweep_death_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
+    """The horizon sweep for death alone: other events count as negatives."""
+    return horizon_sensitivity(spark, root, study, BOOSTED_BEST, f"{stage.run_folder(spark, 'sweep')}/horizon_death",
+                               "death_event")

@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from ..config import ICU_PRESET, Study
 from ..functions.display import format_value, generic_label, report_label, unit_for
 from ..operators import audits, prepare, readings, static
-from .context import study_data
+from ..sources.stage import stored
+from .context import StudyData, study_data
 
-_SPLITS: dict = {}
+
+#: The label that models predict unless told otherwise.
+COMPOSITE = "deteriorated_composite"
 
 
 class TrainingData:
-    """The primary-horizon training table with its exact split and fitted fill values."""
+    """One horizon's training table with its exact split and fitted fill values."""
 
-    def __init__(self, spark: SparkSession, root: str, study: Study = ICU_PRESET, horizon: int | None = None):
-        d = study_data(spark, root, study)
+    def __init__(self, data: StudyData, horizon: int | None = None, target: str = COMPOSITE):
+        study = data.study
+        self.data = data
         self.study = study
         self.horizon = study.primary_horizon if horizon is None else horizon
-        self.table = d.training_table(self.horizon)
+        self.target = target
+        self.table = stored(data.training_table(self.horizon, target), "training-table")
         self.predictors = static.select_predictors(self.table)
-        self.split = prepare.stratified_split(self.table, "target", "stay_id", study.test_share, study.seed)
+        split = prepare.stratified_split(self.table, "target", "stay_id", study.test_share, study.seed)
+        self.split = stored(split, "split")
         self.train = self.split.filter(F.col("split") == "train")
         self.test = self.split.filter(F.col("split") == "test")
         self._fills = None
@@ -59,11 +65,11 @@ class TrainingData:
         return self.predictors + prepare.missing_indicator_columns(self.predictors)
 
 
-def training_data(spark: SparkSession, root: str, study: Study = ICU_PRESET, horizon: int | None = None) -> TrainingData:
-    key = (id(spark), root, study, horizon)
-    if key not in _SPLITS:
-        _SPLITS[key] = TrainingData(spark, root, study, horizon)
-    return _SPLITS[key]
+def training_data(spark: SparkSession, root: str, study: Study = ICU_PRESET, horizon: int | None = None,
+                  target: str = COMPOSITE) -> TrainingData:
+    data = study_data(spark, root, study)
+    horizon = study.primary_horizon if horizon is None else horizon
+    return data.shared(("training", horizon, target), lambda: TrainingData(data, horizon, target))
 
 
 def stratified_split_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:

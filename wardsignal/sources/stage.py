@@ -28,6 +28,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/wardsignal-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back.
+
+    Later plans start at the written rows, so they stay short and outlive lost executors.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_settings(df: DataFrame, settings: dict) -> DataFrame:
     """Attach the window settings to every column's metadata."""
     meta = {SETTINGS_KEY: json.dumps(settings, sort_keys=True)}

@@ -147,3 +147,16 @@ def scan_sources(spark: SparkSession, root: str, names: tuple = CORE_TABLES) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def files_state(spark: SparkSession, root: str) -> tuple:
+    """Name, last change, size and file count of every table below ``root``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return ()
+    state = []
+    for entry in fs.listStatus(folder):
+        content = fs.getContentSummary(entry.getPath())
+        state.append((entry.getPath().getName(), entry.getModificationTime(), content.getLength(), content.getFileCount()))
+    return tuple(sorted(state))
