@@ -1,5 +1,7 @@
 """Tuned, stored and explained models, with few and small trees."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +11,7 @@ from wardsignal.plans import context, modelling, pipeline, selection, serving, v
 from wardsignal.plans.prepare import training_data
 
 SMALL = {"n_trees": 3, "max_depth": 2, "rate": 0.3, "subsample": 1.0}
-SPACES = {
-    "logistic": [{"C": 0.01}],
-    "forest": [{"n_trees": 5, "max_depth": 3, "min_leaf": 1}],
-    "boosted": [SMALL],
-}
-DONE_BEFORE = ["extraction", "features", "feature_audit", "labels", "horizon_sweep", "label_audit"]
+DONE_BEFORE = ["extraction", "features", "feature_audit", "labels", "horizon_sweep", "label_audit", "training"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +21,7 @@ def root():
 
 @pytest.fixture(scope="module")
 def model_folder(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("stored") / "model")
+    return str(tmp_path_factory.mktemp("training") / "best")
 
 
 def test_new_stays_are_scored_from_the_stored_model(spark, root, model_folder):
@@ -83,20 +80,17 @@ def test_monitoring_ranks_come_from_all_inputs(spark):
     assert got == {"hr_mean": (1, None), "age": (2, None), "hr_count": (3, 1), "hr_mean_missing": (4, None), "zero": (5, None)}
 
 
-def test_stopped_run_resumes_after_training_without_a_fit(spark, root, tmp_path, monkeypatch):
-    folder = str(tmp_path / "run")
-    spark.createDataFrame([(i, s, "") for i, s in enumerate(DONE_BEFORE, 1)], pipeline.MARKERS).write.parquet(f"{folder}/_stages")
+def test_run_stopped_after_training_resumes_without_a_fit(spark, root, model_folder, tmp_path, monkeypatch):
+    folder, trained = str(tmp_path / "run"), os.path.dirname(model_folder)
+    spark.createDataFrame([(i, s, trained) for i, s in enumerate(DONE_BEFORE, 1)], pipeline.MARKERS) \
+        .write.parquet(f"{folder}/_stages")
+    context.close_studies(spark)
 
-    def stopped(*args):
-        raise RuntimeError("stopped")
+    def refuse(*args):
+        raise AssertionError("a model was fitted again")
 
-    with monkeypatch.context() as m:
-        m.setattr(selection, "explain_model", stopped)
-        with pytest.raises(pipeline.StageFailed):
-            pipeline.run_all_stages(spark, root, folder, spaces=SPACES)
-    context.close_studies(spark)
-    monkeypatch.setattr(modelling, "fit_family", stopped)
-    rows = pipeline.run_all_stages(spark, root, folder, spaces=SPACES).orderBy("stage_no").collect()
+    monkeypatch.setattr(modelling, "fit_family", refuse)
+    rows = pipeline.run_all_stages(spark, root, folder).orderBy("stage_no").collect()
     assert [r["status"] for r in rows] == ["skipped"] * 7 + ["done"] * 2
 
     outputs = pipeline.completed(spark, folder)
