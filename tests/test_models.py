@@ -95,7 +95,7 @@ def test_random_settings_are_distinct_grid_members():
     assert len(models.sample_settings(small, 15, 42)) == 2
 
 
-def test_cross_validation_refits_scaling_per_fold(spark):
+def test_cross_validation_refits_scaling_per_fold_and_resumes(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 3)) * [1, 10, 100]
     y = (x[:, 0] + x[:, 1] / 10 > 0).astype(float)
@@ -104,10 +104,26 @@ def test_cross_validation_refits_scaling_per_fold(spark):
     train, held = models.fold_scaled(df.filter("fold != 0"), df.filter("fold = 0"))
     z = np.array([r["features"].toArray() for r in train.collect()])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9) and np.allclose(z.std(axis=0), 1.0)
-    results = models.cross_validated_auc(df, "logistic", [{"C": 1.0}, {"C": 0.01}], 3, parallelism=2)
+
+    fitted, logistic = [], models.logistic
+    monkeypatch.setattr(models, "logistic", lambda c, *args: fitted.append(c) or logistic(c, *args))
+    search = lambda *cs: models.cross_validated_auc(df, "logistic", [{"C": c} for c in cs], 3, str(tmp_path), parallelism=2)
+    first = search(1.0)
+    results = search(1.0, 0.01)
+    assert sorted(fitted) == [0.01] * 3 + [1.0] * 3
+    assert results[0] == first[0]
     assert [r[0] for r in results] == ['{"C": 1.0}', '{"C": 0.01}']
     assert all(0.9 < r[1] <= 1.0 for r in results)
 
+    areas = []
+    for fold in range(3):
+        train, held = models.fold_scaled(df.filter(F.col("fold") != fold), df.filter(F.col("fold") == fold))
+        weight = train.agg(F.sum("weight")).first()[0]
+        scored = models.positive_probability(logistic(1.0, weight).fit(train).transform(held)).collect()
+        pos, neg = ([r["probability"] for r in scored if r["label"] == label] for label in (1.0, 0.0))
+        areas.append(np.mean([(p > n) + (p == n) / 2 for p in pos for n in neg]))
+    assert results[0][1] == pytest.approx(np.mean(areas))
+
 
 def test_forest_tree_attributions_add_up_to_the_probability(spark, tmp_path):
     rng = np.random.default_rng(3)

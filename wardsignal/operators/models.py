@@ -11,6 +11,8 @@ from __future__ import annotations
 import itertools
 import json
 import random
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import col
-from ..sources.stage import stored
+from ..sources.stage import rows_so_far, stored
 from . import prepare
 from .metrics import roc_auc
 
@@ -124,6 +126,9 @@ def weights_of(train: DataFrame, label: str, scheme: str) -> dict:
     return {int(r["target"]): float(r["weight"] if r["weight"] is not None else 1.0) for r in rows}
 
 
+#: The finished fits of a search and where each stored its held-out scores.
+FITS = "setting string, fold int, scores string"
+
 #: The deepest tree that MLlib grows.
 DEEPEST = 30
 
@@ -226,7 +231,7 @@ def fold_scaled(train: DataFrame, held: DataFrame) -> tuple:
 
 
 def cross_validated_auc(
-    data: DataFrame, family: str, settings: list, k: int, parallelism: int = 4, seed: int = 42,
+    data: DataFrame, family: str, settings: list, k: int, folder: str, parallelism: int = 4, seed: int = 42,
 ) -> list:
     """Mean held-out ROC-AUC over ``k`` folds (``fold`` column) for each setting.
 
@@ -234,34 +239,40 @@ def cross_validated_auc(
     with ``x`` the standardisation is refitted on each fold's training rows.  Fits
     run concurrently on driver threads (each fit is its own set of Spark jobs), as
     ``CrossValidator(parallelism=...)`` does.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
-    def one(args):
-        setting, f = args
+    Every fit stores its held-out scores below ``folder``, then a row that names them.  Fits
+    already named there are not repeated, and one pass over all scores gives the areas.
+    """
+    spark = data.sparkSession
+    done = {(r["setting"], r["fold"]): r["scores"] for r in rows_so_far(spark, f"{folder}/fits", FITS)}
+
+    def scores_of(job: tuple) -> str:
+        setting, f = job
+        text = setting_text(setting)
+        if (text, f) in done:
+            return done[text, f]
         train = data.filter(F.col("fold") != f)
         held = data.filter(F.col("fold") == f)
         if "x" in data.columns:
             train, held = fold_scaled(train, held)
-        agg = train.agg(F.sum("weight"), F.count(F.lit(1))).first()
-        model = estimator(family, setting, float(agg[0] or 1.0), seed).fit(train)
+        weight = train.agg(F.sum("weight")).first()[0]
+        model = estimator(family, setting, float(weight or 1.0), seed).fit(train)
         refuse_cut_trees(model, setting)
-        scored = positive_probability(model.transform(held))
-        auc = roc_auc(scored, "label", "probability").first()["roc_auc"]
-        return setting_text(setting), auc
+        name = uuid.uuid4().hex
+        scores = f"{folder}/scores/{name}"
+        positive_probability(model.transform(held)).select(
+            F.lit(text).alias("setting"), F.lit(f).alias("fold"), "label", "probability"
+        ).write.parquet(scores)
+        spark.createDataFrame([(text, f, scores)], FITS).coalesce(1).write.parquet(f"{folder}/fits/{name}")
+        return scores
 
-    jobs = [(s, f) for s in settings for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, jobs))
-    by_setting: dict = {}
-    for text, auc in results:
-        if auc is not None:
-            by_setting.setdefault(text, []).append(auc)
-    out = []
-    for s in settings:
-        aucs = by_setting.get(setting_text(s), [])
-        out.append((setting_text(s), sum(aucs) / len(aucs) if aucs else None))
-    return out
+        paths = list(pool.map(scores_of, [(s, f) for s in settings for f in range(k)]))
+    scored = spark.read.schema("setting string, fold int, label double, probability double").parquet(*paths)
+    areas = roc_auc(scored, "label", "probability", ["setting", "fold"]).groupBy("setting").agg(F.avg("roc_auc").alias("area"))
+    # One row per tried setting.
+    by_setting = {r["setting"]: r["area"] for r in areas.collect()}
+    return [(text, by_setting.get(text)) for text in map(setting_text, settings)]
 
 
 def save_bundle(folder: str, family: str, model, prep: Preprocessing, levels: dict, spark: SparkSession) -> None:

@@ -102,13 +102,15 @@ def _search_spaces(study: Study) -> dict:
 
 
 def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, families=("logistic", "forest", "boosted"),
-                  parallelism: int = 4, spaces: dict | None = None) -> DataFrame:
+                  parallelism: int = 4, spaces: dict | None = None, progress: str | None = None) -> DataFrame:
     """Mean 5-fold ROC-AUC of every tried setting per family; ``is_best`` marks the top one.
 
-    ``spaces`` lists the settings to try per family, by default up to 15 of each grid.
+    ``spaces`` lists the settings to try per family, by default up to 15 of each grid.  Finished
+    fits are noted in the folder ``progress``; a search that finds some there skips them.
     """
     t = training_data(spark, root, study)
     spaces = spaces or _search_spaces(study)
+    progress = progress or stage.run_folder(spark, "search")
     folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
     rows = []
     for family in families:
@@ -120,7 +122,7 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
         scheme = "boosting" if family == "boosted" else "balanced"
         data = models.with_weights(data, models.weights_of(t.train, "target", scheme))
         data = models.stage_fit_rows(data, study.fit_partitions).persist()
-        results = models.cross_validated_auc(data, family, spaces[family], study.tuning_folds,
+        results = models.cross_validated_auc(data, family, spaces[family], study.tuning_folds, f"{progress}/{family}",
                                              parallelism, study.seed)
         data.unpersist()
         best = max(range(len(results)), key=lambda i: (results[i][1] is not None, results[i][1] or 0.0, -i))
@@ -128,10 +130,16 @@ def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, fam
     return spark.createDataFrame(rows, "family string, setting string, mean_cv_auc double, is_best int")
 
 
+def shared_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, spaces: dict | None = None,
+                  progress: str | None = None) -> DataFrame:
+    """The random search of these settings, run once for all jobs of a study."""
+    key = ("search", models.setting_text(spaces) if spaces else "preset")
+    return study_data(spark, root, study).shared(key, lambda: random_search(spark, root, study, spaces=spaces, progress=progress))
+
+
 def random_search_tuning_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
     """Up to 15 settings per family scored by 5-fold ROC-AUC."""
-    d = study_data(spark, root, study)
-    return d.shared(("search",), lambda: random_search(spark, root, study))
+    return shared_search(spark, root, study)
 
 
 def calibrated_on(train: DataFrame, predictors: list, fills: dict, family: str, setting: dict,

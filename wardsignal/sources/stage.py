@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +39,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_so_far(spark: SparkSession, path: str, schema: str) -> list:
+    """The rows of a small progress table and its subfolders; none before its first write."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path).collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
 def with_settings(df: DataFrame, settings: dict) -> DataFrame:
     """Attach the window settings to every column's metadata."""
     meta = {SETTINGS_KEY: json.dumps(settings, sort_keys=True)}
