@@ -2,13 +2,16 @@
 
 Words are summed per source, every source gets a target share of all words, and its
 repetition rate is target over size.  A document is emitted ``floor(rate)`` times, plus
-once more if a number drawn from its id falls below the rate's fraction.  So a source's
-words come near its target and every rerun takes the same documents.
+once more if a number drawn from its id falls below the rate's fraction.
+
+A source of few or very unequal documents could miss its target by far in a single draw.  So
+``DRAWS`` seeds are tried at once, and each source keeps the one that comes nearest.  Every
+rerun takes the same documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import ordered_cumsum, positions
@@ -19,6 +22,8 @@ from .words import WORD
 WEIGHTS = (5, 2, 1)
 #: No source, and so no document, is taken more often than this.
 MOST_REPEATS = 3
+#: Seeds tried per source.
+DRAWS = 32
 #: A table of sources up to this many rows goes to every executor (about 100 bytes each).
 BROADCAST_SOURCES = 100_000
 
@@ -59,6 +64,28 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most_repeats: flo
     )
 
 
+def drawn(seed: Column, fraction: Column) -> Column:
+    """Whether a document is drawn once more: true for ``fraction`` of all ids."""
+    return F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) * F.lit(2.0**-53) < fraction
+
+
+def with_nearest_seed(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with the ``seed`` whose draw brings each source nearest to its target."""
+    fraction = F.col("rate") - F.floor("rate")
+    seeds = range(seed, seed + DRAWS)
+    words = sizes.join(small(targets), F.col("source").eqNullSafe(F.col("target_source"))).groupBy(*targets.columns).agg(
+        *[F.sum(F.when(drawn(F.lit(s), fraction), F.col("size")).otherwise(0)).alias(f"words_{s}") for s in seeds]
+    )
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    misses = F.array(*[F.struct(F.abs(F.col(f"words_{s}") - wanted).alias("miss"), F.lit(s).alias("seed")) for s in seeds])
+    return words.select(*targets.columns, F.array_min(misses)["seed"].alias("seed"))
+
+
+def small(sources: DataFrame) -> DataFrame:
+    """A stored table of sources, marked for broadcast where its size allows."""
+    return F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+
+
 def repetitions(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 42) -> DataFrame:
     """``document`` (every column of the input), ``size``, ``source_size``, ``target`` and
     ``copies``, one row per input row, also where the mix takes none.
@@ -67,13 +94,11 @@ def repetitions(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: float =
     """
     whole = docs.select(F.struct("*").alias("document"), "source", "doc_id",
                         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
-    targets = stored(source_targets(whole.select("source", "size"), weights, most_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "target_source")
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0**-53)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    return whole.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).select(
+    sizes = stored(whole.select("source", "doc_id", "size"), "document-sizes")
+    targets = stored(source_targets(sizes, weights, most_repeats).withColumnRenamed("source", "target_source"), "source-targets")
+    targets = stored(with_nearest_seed(sizes, targets, seed), "source-seeds")
+    copies = F.floor("rate") + drawn(F.col("seed"), F.col("rate") - F.floor("rate")).cast("long")
+    return whole.join(small(targets), F.col("source").eqNullSafe(F.col("target_source"))).select(
         "document", "size", "source_size", "target", F.least(copies, F.lit(int(most_repeats))).alias("copies")
     )
 
