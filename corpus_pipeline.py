@@ -13,7 +13,7 @@ from wardsignal.llm.tables import documents, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts whose language can't be told, such as those without a letter."""
+    """Drops texts in none of the labelled languages, such as noise and those without a letter."""
     return language_id.keep_known_languages(docs)
 
 

@@ -24,8 +24,11 @@ UNITS = 8
 #: Labelled documents per language, and characters of each, that training takes at most.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 512
-#: The label of a text without any letter.
+#: The label of a text without any letter, and of one in none of the learned languages.
 UNKNOWN = "und"
+#: Mean probability that a document's language needs to count as recognised.  Of about 2000 held-out
+#: documents in learned languages, the lowest reached 0.296: a text of two languages.
+MIN_SCORE = 0.25
 
 _PAD = 32
 _SIDE_BY_SIDE = 4096
@@ -67,16 +70,19 @@ class Layer:
             state = state + update * (fresh - state)
             yield state
 
-    def learn(self, bytes_: np.ndarray, kept: list, pull: np.ndarray) -> list[np.ndarray]:
-        """Gradients of ``inputs`` and ``within``, from the gradient ``pull`` of every state."""
+    def learn(self, bytes_: np.ndarray, kept: list, pull: np.ndarray, growth: float = np.inf) -> list[np.ndarray]:
+        """Gradients of ``inputs`` and ``within``, from the gradient ``pull`` of every state.
+
+        What a step hands back to the one before is held to ``growth`` times the largest ``pull``.
+        """
         # A saturated unit passes a tenth of its gradient, so it can recover.
         slope = lambda value, low: np.where((value > low) & (value < 1), np.float32(1), np.float32(0.1))
-        back = np.zeros_like(pull[0])
+        back, most = np.zeros_like(pull[0]), growth * np.abs(pull).max()
         at_input = [np.empty_like(pull) for _ in range(3)]
         squares = [np.zeros_like(w) for w in self.within]
         for t in range(len(bytes_) - 1, -1, -1):
             state, update, reset, fresh, part = kept[t]
-            back = back + pull[t]
+            back = np.clip(back + pull[t], -most, most)
             d_fresh = back * update * slope(fresh, -1)
             d_update = back * (fresh - state) * slope(update, 0)
             d_reset = d_fresh * part * slope(reset, 0)
@@ -142,10 +148,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
-def train(texts: list[bytes], labels: list[str], passes: int = 12, group: int = 256, seed: int = 3) -> Network:
+def train(texts: list[bytes], labels: list[str], passes: int = 12, group: int = 256, seed: int = 3, growth: float = np.inf) -> Network:
     """Fit a network to labelled texts: every position of a text should name its language.
 
-    Languages weigh the same, however many texts each has.
+    Languages weigh the same, however many texts each has.  ``growth`` limits gradients as in ``Layer.learn``.
     """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
@@ -175,8 +181,8 @@ def train(texts: list[bytes], labels: list[str], passes: int = 12, group: int =
             pull *= (weight[chosen] / (SEGMENT * len(chosen)))[None, :, None]
             flat = pull.reshape(-1, len(languages))
             gradients = [
-                *ahead.learn(segments, kept[0], pull @ votes[0].T),
-                *behind.learn(segments[::-1], kept[1], (pull @ votes[1].T)[::-1]),
+                *ahead.learn(segments, kept[0], pull @ votes[0].T, growth),
+                *behind.learn(segments[::-1], kept[1], (pull @ votes[1].T)[::-1], growth),
                 forth.reshape(-1, UNITS).T @ flat, back.reshape(-1, UNITS).T @ flat, flat.sum(axis=0),
             ]
             step += 1
@@ -188,9 +194,40 @@ def train(texts: list[bytes], labels: list[str], passes: int = 12, group: int =
     return net
 
 
-def train_on(labelled: DataFrame, seed: int = 3) -> Network | None:
+def unlike(texts: list[str], seed: int = 5) -> list[str]:
+    """Made-up texts in none of the languages of ``texts``, one for each.
+
+    The first of three swaps the text's letters for others of the Latin script and the second for
+    letters from a drawn stretch of Unicode, so words keep their shape but not their spelling.
+    The third is noise with some letters.
+    """
+    rng = np.random.default_rng(seed)
+    out = []
+    for i, text in enumerate(texts):
+        if i % 3 == 2:
+            size, top, letters = max(len(text), 8), rng.choice([0x7F, 0x100, 0x3000]), rng.random() / 2
+            signs = np.where(rng.random(size) < letters, rng.integers(ord("a"), ord("z") + 1, size), rng.integers(33, top, size))
+            signs[rng.random(size) < 0.15] = ord(" ")
+            out.append("".join(map(chr, signs.tolist())))
+            continue
+        text = text.lower()
+        old = sorted({sign for sign in text if sign.isalpha()})
+        if i % 3 == 0:
+            new = rng.permutation([*range(ord("a"), ord("z") + 1), *rng.integers(0xDF, 0x180, 6)])
+        else:
+            # Half of the stretches lie where most alphabets do.
+            start = rng.integers(0x370, 0x1000) if rng.random() < 0.5 else rng.integers(0x180, 0xD000)
+            new = start + rng.integers(0, rng.choice([40, 2000], p=[2 / 3, 1 / 3]), max(len(old), 1))
+        out.append(text.translate({ord(sign): int(new[k % len(new)]) for k, sign in enumerate(old)}))
+    return out
+
+
+def train_on(labelled: DataFrame, seed: int = 3, reject: bool = False) -> Network | None:
     """Fit a network to rows of ``(doc_id, text, lang)``; None if there are no labels.
 
+    With ``reject`` it also learns to name texts in none of these languages ``UNKNOWN``, from
+    made-up ones: a network that only knows its languages finds one of them in any text.
+
     Takes about ``SAMPLE_DOCUMENTS`` documents per language, drawn by a hash of their ids, and
     ``SAMPLE_CHARS`` characters from a drawn place in each.  That bounds what reaches the driver.
     """
@@ -206,7 +243,12 @@ def train_on(labelled: DataFrame, seed: int = 3) -> Network | None:
         .select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
         .orderBy("doc_id", "lang", "text").limit(2 * SAMPLE_DOCUMENTS * len(counts)).collect()
     )
-    return train([r["text"].encode() for r in drawn], [r["lang"] for r in drawn], seed=seed)
+    texts, langs = [r["text"] for r in drawn], [r["lang"] for r in drawn]
+    if not reject:
+        return train([t.encode() for t in texts], langs, seed=seed)
+    others = unlike(texts[::2])
+    # Noise makes gradients grow without bound over a segment's steps, so they are limited.
+    return train([t.encode() for t in texts + others], langs + [UNKNOWN] * len(others), seed=seed, growth=0.5)
 
 
 def label_languages(docs: DataFrame, network: Network | None) -> DataFrame:
@@ -239,10 +281,11 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(text) % 3 == 1
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """The documents whose language is recognised, with all their columns.
+def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents in one of the languages that ``lang`` names, with all their columns.
 
-    Texts without a letter go, and those whose best language scores below ``min_score``.
+    Texts without a letter go, those in other languages or of noise, and those whose best language
+    scores below ``min_score``.
     """
-    network = train_on(docs.filter(~held_out()))
+    network = train_on(docs.filter(~held_out()), reject=True)
     return label_languages(docs, network).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("document.*")
