@@ -6,9 +6,10 @@ mixed signs or an address says little alone, but parts of a credential that stan
 complete each other.  So weak parts are joined by place, and reported only where a part of the
 complementary kind lies within ``SCOPE`` characters.
 
-The join compares each part with three blocks of text of ``SCOPE`` characters, and a block stands
-for all its parts of a kind by their first start and last end.  So its size follows the number
-of parts, however many share a block.
+The join goes by blocks of text of ``SCOPE`` characters.  A part lies in every block from its start
+to its end, and a weak part looks at its own blocks and those next to them.  A block stands for
+all its parts of a role by the first start and last end within it, so the join's size follows the
+length of the parts, however many share a block.
 """
 
 from __future__ import annotations
@@ -77,13 +78,14 @@ def document_key() -> Column:
 
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The parts to report: all strong ones, and weak ones near a part of the complementary role."""
-    block = F.floor(F.col("start") / scope)
-    blocks = parts.groupBy(F.col("document").alias("in_document"), F.col("role").alias("near_role"), block.alias("near_block")).agg(
+    block = lambda place: F.floor(place / scope)
+    placed = parts.withColumn("near_block", F.explode(F.sequence(block(F.col("start")), block(F.col("end")))))
+    blocks = placed.groupBy(F.col("document").alias("in_document"), F.col("role").alias("near_role"), "near_block").agg(
         F.min("start").alias("first_start"), F.max("end").alias("last_end")
     )
     wanted = F.create_map(*[F.lit(x) for pair in COMPLEMENTS.items() for x in pair])[F.col("role")]
     weak = parts.filter("weak").withColumn("wanted", wanted).withColumn(
-        "look_in", F.explode(F.sequence(F.floor(F.col("start") / scope) - 1, F.floor((F.col("end") + scope) / scope)))
+        "look_in", F.explode(F.sequence(block(F.col("start")) - 1, block(F.col("end")) + 1))
     )
     near = (F.col("first_start") <= F.col("end") + scope) & (F.col("last_end") >= F.col("start") - scope)
     linked = weak.join(
