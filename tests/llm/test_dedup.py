@@ -72,6 +72,17 @@ def test_near_copies_leave_one_document(docs, rows):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, (_, root) in components(rows, 80).items() if i == root}
 
 
+def test_near_copies_are_told_apart_by_id_and_text(spark):
+    text = lambda name, last="": " ".join(f"{name}{i}" for i in range(60)) + last
+    rows = [(3, text("a")), (5, text("b")), (5, text("a", " z")), (None, text("a", " y")), (None, text("c")),
+            (None, text("d")), (None, text("d", " x")), (None, None), (7, text("e")), (7, text("e", " w"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in near_dedup.drop_near_duplicates(df).collect()}
+    one_of = lambda *pair: len(kept & set(pair)) == 1
+    assert one_of(rows[5], rows[6]) and one_of(rows[8], rows[9])
+    assert kept - {*rows[5:7], *rows[8:]} == {rows[0], rows[1], rows[4], rows[7]}
+
+
 def test_a_densified_bin_agrees_as_often_as_the_sets():
     rng = np.random.default_rng(2)
     shared, own = rng.integers(0, 2**63, (2, 400, 12), dtype=np.uint64)

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -77,7 +77,7 @@ def densified(bins: np.ndarray) -> np.ndarray:
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
     """One 64-bit key per band and signature; the band is part of the key."""
-    weighed = mix(signatures * _FACTORS).reshape(len(signatures), -1, BAND_BINS)
+    weighed = mix(signatures * _FACTORS).reshape(len(signatures), BINS // BAND_BINS, BAND_BINS)
     return mix(weighed.sum(axis=2, dtype=np.uint64))
 
 
@@ -102,9 +102,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.concatenate([[0], np.cumsum(np.array(sizes, dtype=np.int64) > 0)]) * (BINS // BAND_BINS)
         ids = np.array(ids, dtype=np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), _long(ids[:, 0]), _long(ids[:, 1]),
+            [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), _long(ids[:, 0]), _long(ids[:, 1]),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _long(keys.reshape(-1)))],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+            ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands"],
         )
 
 
@@ -113,11 +113,10 @@ def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for start, stop in text_slices(batch["text"]):
             sets = list(run_sets(batch["text"].slice(start, stop - start)))
-            ids = np.array([_set_ids(s) for s in sets], dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(row, len(sets)), _long(ids[:, 0]), _long(ids[:, 1]),
-                 pa.array([s.tobytes() for s in sets], pa.binary()), batch["cells"].slice(row, len(sets))],
-                ["doc_id", "found_a", "found_b", "runs", "cells"],
+                [batch["node"].slice(row, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 batch["cells"].slice(row, len(sets))],
+                ["node", "runs", "cells"],
             )
             row += len(sets)
 
@@ -152,30 +151,33 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, cell_runs: int = CELL_RUNS) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def document_key() -> Column:
+    """Tells documents apart by id and text, as an id may be NULL or have several texts."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
-    Documents are linked when their shared runs are at least ``percent`` % of all runs of the
-    two.  ``component_id`` is the smallest id that links reach; that document is kept.  A document
-    without words is linked with nothing.  Repeated rows give repeated rows.
-    """
-    texts = docs.select("doc_id", "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, bands array<long>"
+
+def _first_copies(docs: DataFrame, percent: int, cell_runs: int) -> DataFrame:
+    """``key, n_shingles, first`` of every row: its ``document_key`` and that of the document that stays for it."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>"
     sets = stored(texts.mapInArrow(_signatures, schema), "document-sets")
 
+    # Each distinct set is a node, and one document that has it lends its text.  NULL ids come last.
     same = ["set_a", "set_b"]
-    distinct = sets.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+    key = F.struct("doc_id", "text_hash")
+    distinct = sets.filter("n_shingles > 0").groupBy(*same).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), key.alias("key"))).alias("lender"),
+        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
     )
-    distinct = stored(distinct, "distinct-sets")
-    banded = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    centres = banded.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    stars = banded.join(centres, "bucket").select("centre", "doc_id", "n_shingles").distinct()
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    banded = distinct.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    centres = banded.groupBy("bucket").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    stars = banded.join(centres, "bucket").select("centre", "node", "n_shingles").distinct()
     stars = stored(stars, "stars")
 
     # Stored, so that Spark may split the star of a large group when it joins the two.
     parts = stored(stars.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / cell_runs).alias("parts")), "cell-parts")
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
     meeting = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).cast("long").alias("one"), F.lit(0).cast("long").alias("other")))).otherwise(
         F.transform(
             F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: p != F.col("part")),
@@ -183,49 +185,54 @@ def near_duplicates(docs: DataFrame, percent: int = 80, cell_runs: int = CELL_RU
         )
     )
     members = (
-        stars.join(parts, "centre").withColumn("part", part).select("doc_id", "centre", F.explode(meeting).alias("pair"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("centre", "pair.one", "pair.other")).alias("cells"))
+        stars.join(parts, "centre").withColumn("part", part).select("node", "centre", F.explode(meeting).alias("pair"))
+        .groupBy("node").agg(F.collect_list(F.struct("centre", "pair.one", "pair.other")).alias("cells"))
+        .join(distinct.select("node", "lender.key"), "node")
     )
-    wanted = members.join(distinct.select("doc_id", *same), "doc_id")
-    cell_type = wanted.schema["cells"].dataType.simpleString()
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    cell_type = members.schema["cells"].dataType.simpleString()
     # Members grow with the corpus, so they are never sent to every executor, however few there are.
-    found = texts.join(members.hint("merge"), "doc_id").mapInArrow(
-        _member_sets, f"doc_id {id_type}, found_a long, found_b long, runs binary, cells {cell_type}"
-    )
-    # An id with several texts is held to the one whose set it stands for.
-    found = found.join(
-        wanted.select(F.col("doc_id").alias("id"), *same),
-        (F.col("doc_id") == F.col("id")) & (F.col("found_a") == F.col("set_a")) & (F.col("found_b") == F.col("set_b")),
-        "left_semi",
+    found = texts.select(key.alias("key"), "text").join(members.hint("merge"), "key").select("node", "text", "cells").mapInArrow(
+        _member_sets, f"node long, runs binary, cells {cell_type}"
     )
 
     def link(table: pa.Table) -> pa.Table:
         first = {}
-        for doc, runs in zip(table["doc_id"].to_pylist(), table["runs"]):
-            first.setdefault(doc, np.frombuffer(runs.as_buffer(), dtype=np.uint64))
-        ids = sorted(first)
-        pairs = linked_pairs([first[i] for i in ids], percent)
-        kind = table.schema.field("doc_id").type
-        return pa.table({"a": pa.array([ids[a] for a, _ in pairs], kind), "b": pa.array([ids[b] for _, b in pairs], kind)})
+        for node, runs in zip(table["node"].to_pylist(), table["runs"]):
+            first.setdefault(node, np.frombuffer(runs.as_buffer(), dtype=np.uint64))
+        nodes = sorted(first)
+        pairs = linked_pairs([first[i] for i in nodes], percent)
+        return pa.table({"a": pa.array([nodes[a] for a, _ in pairs], pa.int64()), "b": pa.array([nodes[b] for _, b in pairs], pa.int64())})
 
     links = (
-        found.select("doc_id", "runs", F.explode("cells").alias("cell"))
-        .groupBy("cell").applyInArrow(link, f"a {id_type}, b {id_type}")
+        found.select("node", "runs", F.explode("cells").alias("cell"))
+        .groupBy("cell").applyInArrow(link, "a long, b long")
+    )
+    reached = distinct.select(*same, "node", "lender").join(connected_components(links), "node", "left").select(
+        *same, "lender", F.coalesce("component", "node").alias("component")
     )
-    components = connected_components(links)
-    reached = distinct.select(*same, F.col("doc_id").alias("node")).join(components, "node", "left").select(
-        *same, F.coalesce("component", "node").alias("component")
+    # Stored, so that Spark may split a large component when it joins the two.
+    firsts = stored(reached.groupBy("component").agg(F.min("lender").alias("lender")), "first-copies")
+    first = reached.drop("lender").join(firsts, "component").select(*same, F.col("lender.key").alias("first"))
+    return sets.select(key.alias("key"), "n_shingles", *same).join(first, same, "left").select(
+        "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("key")).alias("first")
     )
-    found_in = sets.select("doc_id", "n_shingles", *same).join(reached, same, "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return found_in.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, cell_runs: int = CELL_RUNS) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents are linked when their shared runs are at least ``percent`` % of all runs of the
+    two.  ``component_id`` is the smallest id that links reach, NULL if they reach no other; that
+    document is kept.  A document without words is linked with nothing.  The texts of an id, and
+    those without one, are documents of their own.  Repeated rows give repeated rows.
+    """
+    return _first_copies(docs, percent, cell_runs).select(
+        "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), F.col("key").eqNullSafe(F.col("first")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without those that are linked to a kept one, with all their columns."""
-    dropped = near_duplicates(docs, percent).filter("not kept").select(F.struct("doc_id").alias("key")).distinct()
-    keyed = docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("document"))
+    dropped = _first_copies(docs, percent, CELL_RUNS).filter(~F.col("key").eqNullSafe(F.col("first"))).select("key").distinct()
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     return keyed.join(dropped, "key", "left_anti").select("document.*")
