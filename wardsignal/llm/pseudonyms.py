@@ -31,7 +31,7 @@ PATTERNS = {
     "number": r"(?<![\w.+-])\d(?:[ -]?\d){8,18}(?!\w|[.-]\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-_HINT = re.compile("[0-9@]")
+_HINT = re.compile(r"[\d@]")
 
 
 def permuted(value: int, size: int, key: bytes, valid: Callable[[int], bool] = lambda _: True) -> int:
