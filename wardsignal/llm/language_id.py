@@ -285,7 +285,10 @@ def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataF
     """The documents in one of the languages that ``lang`` names, with all their columns.
 
     Texts without a letter go, those in other languages or of noise, and those whose best language
-    scores below ``min_score``.
+    scores below ``min_score``.  If no document to learn from has a ``lang``, languages can't be
+    told, and every text with a letter stays.
     """
     network = train_on(docs.filter(~held_out()), reject=True)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return label_languages(docs, network).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("document.*")
