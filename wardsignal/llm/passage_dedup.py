@@ -1,11 +1,9 @@
-"""Repeated passages by relative Lempel-Ziv parsing.
-
-Every run of ``BLOCK_WORDS`` words of every document is a reference block, indexed with the
-smallest id of a document that holds it.  A document is parsed against the blocks of documents
-with smaller ids: a phrase starts at the first word whose block is known and goes on as long as
-the next block comes from the same document.  Where it breaks off, the blocks across the
-boundary are looked up too, so the next phrase may begin inside the one before.  Words inside
-phrases are repeats.
+"""Repeated passages by matching every run of words.
+
+Every run of ``BLOCK_WORDS`` words of every document is a block, indexed with the smallest id of
+a document that holds it.  A block is known if a document with a smaller id holds it too, and
+words inside known blocks are repeats.  Neighbouring known blocks with the same smallest
+document form a phrase; its blocks may lie in different places of that document.
 
 Blocks travel as 64-bit numbers, packed by the thousand and dealt by number, so each task indexes
 an even share of them.  A task first settles repeats among its own documents and sends a block once,
