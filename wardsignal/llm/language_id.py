@@ -27,7 +27,7 @@ SAMPLE_CHARS = 512
 #: The label of a text without any letter, and of one in none of the learned languages.
 UNKNOWN = "und"
 #: Mean probability that a document's language needs to count as recognised.  Of about 2000 held-out
-#: documents in learned languages, the lowest reached 0.296: a text of two languages.
+#: documents in learned languages, the lowest reached 0.296.
 MIN_SCORE = 0.25
 
 _PAD = 32
