@@ -5,12 +5,14 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from wardsignal.functions.display import format_value, generic_label, report_label, risk_category, unit_for
 from wardsignal.operators import calibration, explain, metrics, prepare, ranking, treeshap
 from wardsignal.operators.monitor import display_ids
+from wardsignal.operators.trees import TreeEnsemble
 
 
 def test_largest_remainder_on_large_cohorts():
@@ -122,9 +124,15 @@ def test_isotonic_fit_interpolates_and_clamps(spark):
     assert got == pytest.approx([0.0, 0.5, 0.5, 0.75, 1.0])
 
 
+def _one_tree(left, right, feature, threshold, value, cover):
+    nodes = pd.DataFrame({"tree": 1, "node": range(len(left)), "left_node": left, "right_node": right, "input": feature,
+                          "threshold": threshold, "value": value, "hessian": cover})
+    return TreeEnsemble("boosted", nodes)
+
+
 def _and_tree():
-    # x0 <= 0.5 → leaf 0 (cover 50); else x1 <= 0.5 → leaf 0 (cover 25), else leaf 1 (cover 25).
-    return treeshap.Tree(
+    # x0 < 0.5 → leaf 0 (cover 50); else x1 < 0.5 → leaf 0 (cover 25), else leaf 1 (cover 25).
+    return _one_tree(
         left=np.array([1, -1, 3, -1, -1]), right=np.array([2, -1, 4, -1, -1]),
         feature=np.array([0, 0, 1, 0, 0]), threshold=np.array([0.5, 0, 0.5, 0, 0]),
         value=np.array([0.0, 0.0, 0.0, 0.0, 1.0]), cover=np.array([100.0, 50.0, 50.0, 25.0, 25.0]),
@@ -133,8 +141,8 @@ def _and_tree():
 
 def test_tree_shap_worked_example():
     t = _and_tree()
-    assert t.expected_value() == pytest.approx(0.25)
-    phi = treeshap.tree_shap(t, np.array([[1.0, 1.0], [0.0, 1.0]]), 2)
+    assert treeshap.Paths(t).expected_value() == pytest.approx(0.25)
+    phi = treeshap.Paths(t).attributions(np.array([[1.0, 1.0], [0.0, 1.0]]))
     assert phi[0] == pytest.approx([0.375, 0.375])
     assert phi[1] == pytest.approx([-0.375, 0.125])
 
@@ -157,16 +165,16 @@ def _random_tree(rnd, depth, n_features):
         return i
 
     grow(0, 100.0)
-    return treeshap.Tree(*(np.array(a) for a in (left, right, feat, thr, val, cover)))
+    return _one_tree(*(np.array(a) for a in (left, right, feat, thr, val, cover)))
 
 
 def _conditional(tree, x, known):
     def walk(node):
         if tree.left[node] < 0:
             return tree.value[node]
-        f = tree.feature[node]
+        f = tree.input[node]
         if f in known:
-            return walk(tree.left[node] if x[f] <= tree.threshold[node] else tree.right[node])
+            return walk(tree.left[node] if x[f] < tree.threshold[node] else tree.right[node])
         lc, rc = tree.left[node], tree.right[node]
         return (tree.cover[lc] * walk(lc) + tree.cover[rc] * walk(rc)) / tree.cover[node]
     return walk(0)
@@ -178,7 +186,7 @@ def test_tree_shap_equals_brute_force_shapley_and_adds_up():
     for _ in range(5):
         tree = _random_tree(rnd, 4, m)
         x = np.array([[rnd.random() for _ in range(m)] for _ in range(3)])
-        phi = treeshap.tree_shap(tree, x, m)
+        phi = treeshap.Paths(tree).attributions(x)
         for r in range(len(x)):
             for i in range(m):
                 others = [j for j in range(m) if j != i]
@@ -188,7 +196,7 @@ def test_tree_shap_equals_brute_force_shapley_and_adds_up():
                         w = math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m)
                         want += w * (_conditional(tree, x[r], set(s) | {i}) - _conditional(tree, x[r], set(s)))
                 assert phi[r, i] == pytest.approx(want, abs=1e-9)
-            assert tree.expected_value() + phi[r].sum() == pytest.approx(tree.predict(x[r:r + 1])[0])
+            assert treeshap.Paths(tree).expected_value() + phi[r].sum() == pytest.approx(tree.output(x[r:r + 1])[0])
 
 
 def test_linear_attributions_add_up_to_log_odds(spark):

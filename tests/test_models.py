@@ -1,11 +1,30 @@
-"""MLlib model helpers: the logistic objective, planted signals, saved bundles."""
+"""Model fits against plain numpy versions, planted signals, attributions and saved bundles."""
+
+import itertools
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from wardsignal.operators import models, treeshap
+from wardsignal.operators import logistic, models, treeshap, trees
+
+BOOSTED = {"n_trees": 6, "max_depth": 3, "rate": 0.3, "subsample": 1.0}
+FOREST = {"n_trees": 5, "max_depth": 3, "min_leaf": 1}
+
+
+def _frame(spark, x, y, fold=None):
+    rows = [(i, [float(v) for v in x[i]], float(y[i]), None if fold is None else int(fold[i])) for i in range(len(y))]
+    return spark.createDataFrame(rows, "stay_id long, x array<double>, label double, fold int").repartition(3)
+
+
+def _planted(n, k, seed):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, k)).round(1)
+    return x, (x[:, 0] + 0.5 * x[:, 1] + 0.3 * rng.normal(size=n) > 0).astype(float)
+
+
+def _probabilities(model, df):
+    return {r["stay_id"]: r["p"] for r in df.select("stay_id", model.probability(F.col("x")).alias("p")).collect()}
 
 
 def _newton(x, y, w, c):
@@ -25,60 +44,123 @@ def test_logistic_matches_the_penalised_objective(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 3))
     y = (x @ np.array([1.0, -2.0, 0.0]) + rng.normal(size=200) > 0.5).astype(float)
-    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
-    rows = [(i, [float(v) for v in x[i]], float(y[i]), float(w[i])) for i in range(len(y))]
-    df = spark.createDataFrame(rows, "stay_id long, f array<double>, label double, weight double").select(
-        "stay_id", array_to_vector("f").alias("features"), "label", "weight")
-    for c in (0.1, 1.0):
-        m = models.logistic(c, float(w.sum())).fit(df)
-        want = _newton(x, y, w, c)
-        got = np.append(m.coefficients.toArray(), m.intercept)
-        assert got == pytest.approx(want, abs=1e-4)
+    weights = (len(y) / (2 * (len(y) - y.sum())), len(y) / (2 * y.sum()))
+    w = np.where(y == 1, weights[1], weights[0])
+    steep = [0.1, 1.0, 1000.0]
+    for c, m in zip(steep, logistic.fit(_frame(spark, x, y), [logistic.Penalty(c, weights) for c in steep])):
+        assert np.append(m.coefficients, m.intercept) == pytest.approx(_newton(x, y, w, c), abs=1e-6)
 
 
-def test_forest_and_boosted_recover_a_planted_signal(spark):
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(300, 2))
+def test_logistic_converges_in_few_jobs_on_separable_rows(spark, monkeypatch):
+    x, y = _planted(60, 8, 4)
     y = (x[:, 0] > 0).astype(float)
-    rows = [(i, [float(v) for v in x[i]], float(y[i]), 1.0) for i in range(len(y))]
-    df = spark.createDataFrame(rows, "stay_id long, f array<double>, label double, weight double").select(
-        "stay_id", array_to_vector("f").alias("features"), "label", "weight")
-    for est in (models.forest(20, 3, 1), models.boosted(10, 2, 0.3, 1.0)):
-        scored = models.positive_probability(est.fit(df).transform(df))
-        acc = scored.select(F.avg(((F.col("probability") >= 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
-        assert acc > 0.9
+    monkeypatch.setattr(logistic, "MOST_STEPS", 15)
+    model = logistic.fit(_frame(spark, x, y), [logistic.Penalty(10.0)])[0]
+    xa, beta = np.hstack([x, np.ones((60, 1))]), np.append(model.coefficients, model.intercept)
+    gradient = 10 * xa.T @ (1 / (1 + np.exp(-xa @ beta)) - y) + np.append(model.coefficients, 0)
+    assert np.abs(gradient).max() < 1e-6
+
+
+def _plain_boosting(x, y, n_trees, depth, rate, weights):
+    """Boosting that tries every value of every input, by recursion: the margins and the split gains."""
+    margin, w, gains = np.zeros(len(y)), np.where(y == 1, weights[1], weights[0]), []
+    for _ in range(n_trees):
+        p = 1 / (1 + np.exp(-margin))
+        g, h = w * (p - y), w * p * (1 - p)
+        score = lambda rows: g[rows].sum() ** 2 / (h[rows].sum() + 1)
+
+        def grow(rows, left):
+            best = (1e-9, None, None)
+            for j, cut in itertools.product(range(x.shape[1]), np.unique(x)) if left else ():
+                a, b = rows[x[rows, j] < cut], rows[x[rows, j] >= cut]
+                if len(a) and len(b) and min(h[a].sum(), h[b].sum()) >= 1:
+                    gain = score(a) + score(b) - score(rows)
+                    if gain > best[0] + 1e-9:
+                        best = (gain, a, b)
+            if best[1] is None:
+                margin[rows] -= rate * g[rows].sum() / (h[rows].sum() + 1)
+                return
+            gains.append(best[0])
+            grow(best[1], left - 1)
+            grow(best[2], left - 1)
+
+        grow(np.arange(len(y)), depth)
+    return margin, gains
+
+
+def test_boosted_trees_equal_a_plain_version(spark):
+    x, y = _planted(60, 3, 1)
+    df, weights = _frame(spark, x, y), (1.0, 1.5)
+    model = models.fit(df, "boosted", BOOSTED, weights)
+    margin, gains = _plain_boosting(x, y, 6, 3, 0.3, weights)
+    got = _probabilities(model, df)
+    assert [got[i] for i in range(60)] == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-7)
+    assert sorted(model.nodes["gain"].dropna()) == pytest.approx(sorted(gains), abs=1e-6)
+
+
+@pytest.mark.parametrize("family, setting", [
+    ("boosted", {"n_trees": 4, "max_depth": 2, "rate": 0.3, "subsample": 0.7}),
+    ("forest", {"n_trees": 3, "max_depth": None, "min_leaf": 2}),
+])
+def test_large_tables_grow_the_same_trees(spark, monkeypatch, family, setting):
+    x, y = _planted(90, 4, 5)
+    df = _frame(spark, x, y, np.arange(90) % 2)
+    recipes = [models.recipe(family, setting, (1.0, 1.3), 7, fold) for fold in (0, 1)]
+    held = lambda: sorted(map(tuple, trees.held_out_scores(df, recipes).collect()))
+    copied, scores = models.fit(df, family, setting, (1.0, 1.3), 7).nodes, held()
+    monkeypatch.setattr(trees, "LOCAL_BYTES", 0)
+    monkeypatch.setattr(trees, "REFRESH_LEVELS", 3)
+    spread = models.fit(df, family, setting, (1.0, 1.3), 7).nodes
+    assert len(spread) == len(copied) and len(scores) == 90
+    for c in copied.columns:
+        assert spread[c].astype(float).to_numpy() == pytest.approx(copied[c].astype(float).to_numpy(), nan_ok=True)
+    assert np.array(held()) == pytest.approx(np.array(scores))
 
 
-def test_boosted_tree_attributions_add_up_to_the_margin(spark, tmp_path):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(200, 3))
-    y = ((x[:, 0] + 0.5 * x[:, 1]) > 0).astype(float)
-    rows = [(i, [float(v) for v in x[i]], float(y[i]), 1.0) for i in range(len(y))]
-    df = spark.createDataFrame(rows, "stay_id long, f array<double>, label double, weight double").select(
-        "stay_id", "f", array_to_vector("f").alias("features"), "label", "weight")
-    model = models.boosted(8, 3, 0.3, 1.0).fit(df)
-    ens = treeshap.ensemble_from_model(spark, model, "boosted", str(tmp_path))
-    attr = treeshap.tree_attributions(df.select("stay_id", "f"), "stay_id", "f", ["a", "b", "c"], ens)
-    per = {r["stay_id"]: r for r in attr.groupBy("stay_id").agg(
-        F.sum("attribution").alias("s"), F.first("base_value").alias("b")).collect()}
-    prob = {r["stay_id"]: r["probability"] for r in models.positive_probability(model.transform(df)).collect()}
-    for sid, r in per.items():
-        logit = np.log(prob[sid] / (1 - prob[sid]))
-        assert r["b"] + r["s"] == pytest.approx(logit, abs=1e-6)
-
-
-def test_bundle_round_trip(spark, tmp_path):
-    rows = [(i, [float(i % 5), float(i % 3)], float(i % 2), 1.0) for i in range(40)]
-    df = spark.createDataFrame(rows, "stay_id long, f array<double>, label double, weight double").select(
-        "stay_id", array_to_vector("f").alias("features"), "label", "weight")
-    model = models.logistic(1.0, 40.0).fit(df)
+def test_forest_and_boosted_recover_a_planted_signal(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 2))
+    df = _frame(spark, x, x[:, 0] > 0)
+    for family, setting in (("forest", {"n_trees": 20, "max_depth": 3, "min_leaf": 1}),
+                            ("boosted", {"n_trees": 10, "max_depth": 2, "rate": 0.3, "subsample": 1.0})):
+        scored = models.score(models.fit(df, family, setting), df, ["stay_id"])
+        assert scored.select(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0] > 0.9
+
+
+def test_trees_without_a_depth_limit_end_at_pure_leaves(spark):
+    # Made so that a tree has to take one row off after another.
+    x = np.arange(60.0)[:, None]
+    df = _frame(spark, x, np.arange(60) % 2)
+    model = models.fit(df, "forest", {"n_trees": 2, "max_depth": None, "min_leaf": 1})
+    leaves = model.nodes["value"].dropna()
+    assert set(leaves.round(12)) == {0.0, 1.0} and len(leaves) > 30
+
+
+@pytest.mark.parametrize("family, setting, tolerance", [("boosted", BOOSTED, 1e-6), ("forest", FOREST, 1e-9)])
+def test_tree_attributions_add_up_to_the_output(spark, family, setting, tolerance):
+    x, y = _planted(200, 3, 2)
+    df = _frame(spark, x, y)
+    model = models.fit(df, family, setting)
+    attr = treeshap.tree_attributions(df, "stay_id", "x", ["a", "b", "c"], model)
+    per = attr.groupBy("stay_id").agg((F.sum("attribution") + F.first("base_value")).alias("total")).collect()
+    p = _probabilities(model, df)
+    for r in per:
+        want = p[r["stay_id"]]
+        assert r["total"] == pytest.approx(np.log(want / (1 - want)) if family == "boosted" else want, abs=tolerance)
+
+
+@pytest.mark.parametrize("family, setting", [("logistic", {"C": 1.0}), ("boosted", BOOSTED), ("forest", FOREST)])
+def test_bundle_round_trip(spark, tmp_path, family, setting):
+    x, y = _planted(40, 3, 3)
+    df = _frame(spark, x, y)
+    model = models.fit(df, family, setting)
     prep = models.Preprocessing(["a", "b_count"], {"a": 1.5, "b_count": 0.0}, {"a": (0.5, 2.0)})
     folder = str(tmp_path / "bundle")
-    models.save_bundle(folder, "logistic", model, prep, {"first_careunit": ["A", "B"]}, spark)
-    family, loaded, prep2, levels = models.load_bundle(spark, folder)
-    assert family == "logistic" and levels == {"first_careunit": ["A", "B"]}
+    models.save_bundle(folder, family, model, prep, {"first_careunit": ["A", "B"]}, spark)
+    found, loaded, prep2, levels = models.load_bundle(spark, folder)
+    assert found == family and levels == {"first_careunit": ["A", "B"]}
     assert prep2.columns == prep.columns and prep2.fills == prep.fills and prep2.scaling["a"] == (0.5, 2.0)
-    assert np.allclose(loaded.coefficients.toArray(), model.coefficients.toArray())
+    assert _probabilities(loaded, df) == _probabilities(model, df)
 
 
 def test_random_settings_are_distinct_grid_members():
@@ -99,44 +181,27 @@ def test_cross_validation_refits_scaling_per_fold_and_resumes(spark, tmp_path, m
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 3)) * [1, 10, 100]
     y = (x[:, 0] + x[:, 1] / 10 > 0).astype(float)
-    rows = [(i, [float(v) for v in x[i]], float(y[i]), 1.0, i % 3) for i in range(len(y))]
-    df = spark.createDataFrame(rows, "stay_id long, x array<double>, label double, weight double, fold int")
-    train, held = models.fold_scaled(df.filter("fold != 0"), df.filter("fold = 0"))
-    z = np.array([r["features"].toArray() for r in train.collect()])
-    assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9) and np.allclose(z.std(axis=0), 1.0)
-
-    fitted, logistic = [], models.logistic
-    monkeypatch.setattr(models, "logistic", lambda c, *args: fitted.append(c) or logistic(c, *args))
-    search = lambda *cs: models.cross_validated_auc(df, "logistic", [{"C": c} for c in cs], 3, str(tmp_path), parallelism=2)
-    first = search(1.0)
+    fold = np.arange(120) % 3
+    df = _frame(spark, x, y, fold)
+    for f, (mean, deviation) in logistic.fold_scales(df, [0, 1, 2]).items():
+        assert mean == pytest.approx(x[fold != f].mean(axis=0)) and deviation == pytest.approx(x[fold != f].std(axis=0))
+
+    search = lambda *cs: models.cross_validated_auc(df, "logistic", [{"C": c} for c in cs], 3, (1.0, 1.0), str(tmp_path))
     results = search(1.0, 0.01)
-    assert sorted(fitted) == [0.01] * 3 + [1.0] * 3
-    assert results[0] == first[0]
     assert [r[0] for r in results] == ['{"C": 1.0}', '{"C": 0.01}']
-    assert all(0.9 < r[1] <= 1.0 for r in results)
-
     areas = []
-    for fold in range(3):
-        train, held = models.fold_scaled(df.filter(F.col("fold") != fold), df.filter(F.col("fold") == fold))
-        weight = train.agg(F.sum("weight")).first()[0]
-        scored = models.positive_probability(logistic(1.0, weight).fit(train).transform(held)).collect()
-        pos, neg = ([r["probability"] for r in scored if r["label"] == label] for label in (1.0, 0.0))
-        areas.append(np.mean([(p > n) + (p == n) / 2 for p in pos for n in neg]))
+    for f in range(3):
+        out = fold == f
+        z = (x - x[~out].mean(axis=0)) / x[~out].std(axis=0)
+        beta = _newton(z[~out], y[~out], np.ones((~out).sum()), 1.0)
+        odds = z[out] @ beta[:-1]
+        areas.append(np.mean([(a > b) + (a == b) / 2 for a in odds[y[out] == 1] for b in odds[y[out] == 0]]))
     assert results[0][1] == pytest.approx(np.mean(areas))
 
+    def refuse(*args):
+        raise AssertionError("a finished search was fitted again")
 
-def test_forest_tree_attributions_add_up_to_the_probability(spark, tmp_path):
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(200, 3))
-    y = ((x[:, 0] - x[:, 2]) > 0).astype(float)
-    rows = [(i, [float(v) for v in x[i]], float(y[i]), 1.0) for i in range(len(y))]
-    df = spark.createDataFrame(rows, "stay_id long, f array<double>, label double, weight double").select(
-        "stay_id", "f", array_to_vector("f").alias("features"), "label", "weight")
-    model = models.forest(5, 3, 1).fit(df)
-    ens = treeshap.ensemble_from_model(spark, model, "forest", str(tmp_path))
-    attr = treeshap.tree_attributions(df.select("stay_id", "f"), "stay_id", "f", ["a", "b", "c"], ens)
-    per = {r["stay_id"]: r["b"] + r["s"] for r in attr.groupBy("stay_id").agg(
-        F.sum("attribution").alias("s"), F.first("base_value").alias("b")).collect()}
-    prob = {r["stay_id"]: r["probability"] for r in models.positive_probability(model.transform(df)).collect()}
-    for sid, total in per.items():
-        assert total == pytest.approx(prob[sid], abs=1e-9)
+    monkeypatch.setattr(logistic, "fit", refuse)
+    assert search(1.0, 0.01) == results
+    with pytest.raises(AssertionError):
+        search(1.0)

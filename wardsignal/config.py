@@ -154,8 +154,6 @@ class Study:
     calibration_folds: int = 3
     explained_rows: int = 2000
     seed: int = 42
-    # Partitions of the rows that models are fitted on; raise it to keep about 200,000 rows in each.
-    fit_partitions: int = 4
     threshold: float = 0.5
     moderate_risk: float = 0.30
     high_risk: float = 0.50

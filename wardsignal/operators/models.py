@@ -1,9 +1,8 @@
-"""Classifier fitting, scoring, tuning and persistence with Spark MLlib.
+"""Fitting, scoring, tuning and storing classifiers.
 
 Model inputs are the predictor columns after missing indicators and the fitted
-fill values (and, for the linear model, the fitted standardisation); only those
-fitted numbers and the model itself reach the driver.  Features are packed with
-``array_to_vector`` so column names holding dots or spaces need no quoting.
+fill values (and, for the linear model, the fitted standardisation), as an array
+column; only those fitted numbers and the model itself reach the driver.
 """
 
 from __future__ import annotations
@@ -12,31 +11,17 @@ import itertools
 import json
 import random
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import col
 from ..sources.stage import rows_so_far, stored
-from . import prepare
+from . import logistic, prepare, trees
 from .metrics import roc_auc
 
-MODEL_CLASSES = {
-    "logistic": LogisticRegressionModel,
-    "forest": RandomForestClassificationModel,
-    "boosted": GBTClassificationModel,
-}
+MODEL_CLASSES = {"logistic": logistic.LogisticModel, "forest": trees.TreeEnsemble, "boosted": trees.TreeEnsemble}
 
 
 @dataclass
@@ -94,101 +79,56 @@ def input_values(prep: Preprocessing) -> Column:
 
 
 def model_input(df: DataFrame, prep: Preprocessing, keep: list, label: str | None = None) -> DataFrame:
-    """``keep`` columns, the optional ``label`` as double, and the ``features`` vector."""
+    """``keep`` columns, the optional ``label`` as double, and the model inputs as the array ``x``."""
     extra = [F.col(label).cast("double").alias("label")] if label else []
-    return df.select(*keep, *extra, array_to_vector(input_values(prep)).alias("features"))
+    return df.select(*keep, *extra, input_values(prep).alias("x"))
 
 
 def add_probability(df: DataFrame, model, prep: Preprocessing, out: str) -> DataFrame:
     """``df`` with the model's positive-class probability as a further column ``out``."""
-    inputs = f"{out}_inputs"
-    names = {model.featuresCol: inputs, model.probabilityCol: out, model.rawPredictionCol: "", model.predictionCol: ""}
-    scored = model.transform(df.withColumn(inputs, array_to_vector(input_values(prep))), names)
-    return scored.withColumn(out, vector_to_array(out)[1]).drop(inputs)
-
-
-def stage_fit_rows(data: DataFrame, partitions: int, key: str = "stay_id") -> DataFrame:
-    """``data`` stored once, read back and dealt to ``partitions`` by its key, in key order.
-
-    Every boosting round, tree level or optimiser step is a Spark job over these rows, so they
-    are kept apart from the plan that made them.  Tree fits draw their samples per partition; a
-    fixed number of partitions keeps a fitted model the same on every cluster.
-    """
-    return stored(data, "fit-rows").repartition(partitions, key).sortWithinPartitions(key)
-
+    return df.withColumn(out, model.probability(input_values(prep)))
 
-def with_weights(data: DataFrame, weights: dict) -> DataFrame:
-    return data.withColumn("weight", prepare.weight_column("label", weights))
 
-
-def weights_of(train: DataFrame, label: str, scheme: str) -> dict:
+def weights_of(train: DataFrame, label: str, family: str) -> tuple:
+    """The weights of the classes 0 and 1: positives against negatives for boosting, else balanced."""
+    scheme = "boosting" if family == "boosted" else "balanced"
     rows = prepare.class_weights(train, label).filter(F.col("scheme") == scheme).collect()
-    return {int(r["target"]): float(r["weight"] if r["weight"] is not None else 1.0) for r in rows}
-
+    found = {int(r["target"]): float(r["weight"] if r["weight"] is not None else 1.0) for r in rows}
+    return found[0], found[1]
 
-#: The finished fits of a search and where each stored its held-out scores.
-FITS = "setting string, fold int, scores string"
 
-#: The deepest tree that MLlib grows.
-DEEPEST = 30
+#: The finished searches of a run and where each stored its held-out scores.
+SEARCHES = "settings string, scores string"
 
 
-def refuse_cut_trees(model, setting: dict) -> None:
-    """Fail a fit of unlimited depth whose trees reached MLlib's limit, as they may be cut short."""
-    if "max_depth" in setting and setting["max_depth"] is None and any(t.depth >= DEEPEST for t in model.trees):
-        raise RuntimeError(f"a tree of unlimited depth reached {DEEPEST} levels; set max_depth")
-
-
-def logistic(c_value: float, weight_sum: float, max_iter: int = 3000) -> LogisticRegression:
-    """L2 logistic regression minimising ``C Σ w logloss + ½‖β‖²`` on pre-scaled inputs:
-    MLlib's objective divided by ``C Σ w`` (its loss is a weighted mean)."""
-    return LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (c_value * weight_sum),
-        elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-10,
-    )
-
-
-def forest(n_trees: int, max_depth, min_leaf: int, seed: int = 42) -> RandomForestClassifier:
-    """Class-weighted forest; an unlimited depth becomes MLlib's maximum, see ``refuse_cut_trees``."""
-    return RandomForestClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", numTrees=int(n_trees),
-        maxDepth=DEEPEST if max_depth is None else int(max_depth), minInstancesPerNode=int(min_leaf), seed=seed,
-    )
-
-
-def boosted(n_trees: int, max_depth: int, rate: float, subsample: float, seed: int = 42) -> GBTClassifier:
-    """Positive-weighted gradient-boosted trees."""
-    return GBTClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=int(n_trees),
-        maxDepth=int(max_depth), stepSize=float(rate), subsamplingRate=float(subsample), seed=seed,
+def recipe(family: str, setting: dict, weights: tuple = (1.0, 1.0), seed: int = 42, fold: int | None = None):
+    """What one fit needs to know, from a member of the family's grid."""
+    if family == "logistic":
+        return logistic.Penalty(float(setting["C"]), weights, fold)
+    depth = setting["max_depth"]
+    return trees.Recipe(
+        family, int(setting["n_trees"]), None if depth is None else int(depth), int(setting.get("min_leaf", 1)),
+        float(setting.get("rate", 1.0)), float(setting.get("subsample", 1.0)), seed, fold, weights,
     )
 
 
-def estimator(family: str, setting: dict, weight_sum: float = 1.0, seed: int = 42):
+def fit(data: DataFrame, family: str, setting: dict, weights: tuple = (1.0, 1.0), seed: int = 42):
+    """One model of the rows of ``data`` (``stay_id``, ``label`` and the inputs ``x``)."""
     if family == "logistic":
-        return logistic(setting["C"], weight_sum)
-    if family == "forest":
-        return forest(setting["n_trees"], setting["max_depth"], setting["min_leaf"], seed)
-    if family == "boosted":
-        return boosted(setting["n_trees"], setting["max_depth"], setting["rate"], setting["subsample"], seed)
-    raise ValueError(family)
-
-
-def positive_probability(scored: DataFrame, threshold: float = 0.5, out: str = "probability") -> DataFrame:
-    """Replace MLlib's output columns by the positive-class probability and ``predicted``."""
-    p = vector_to_array(F.col("probability"))[1]
-    base = scored.drop("rawPrediction", "prediction").withColumn("_p", p).drop("probability")
-    return base.withColumnRenamed("_p", out).withColumn("predicted", (F.col(out) >= threshold).cast("int"))
+        # Stored: every Newton step reads the rows.
+        return logistic.fit(stored(data, "fit-rows"), [recipe(family, setting, weights)])[0]
+    return trees.fit_ensemble(data, recipe(family, setting, weights, seed))
 
 
 def score(model, data: DataFrame, keep: list, threshold: float = 0.5) -> DataFrame:
     """``keep`` columns plus ``probability`` of the positive class and ``predicted``."""
-    out = positive_probability(model.transform(data), threshold)
+    out = data.withColumn("probability", model.probability(F.col("x")))
+    out = out.withColumn("predicted", (F.col("probability") >= threshold).cast("int"))
     return out.select(*keep, *([c for c in ("label",) if c in data.columns]), "probability", "predicted")
 
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, columns: list) -> DataFrame:
-    rows = [(c, float(b)) for c, b in zip(columns, model.coefficients.toArray())] + [("(intercept)", float(model.intercept))]
+def coefficient_table(spark: SparkSession, model: logistic.LogisticModel, columns: list) -> DataFrame:
+    rows = [(c, float(b)) for c, b in zip(columns, model.coefficients)] + [("(intercept)", model.intercept)]
     return spark.createDataFrame(rows, "column string, coefficient double")
 
 
@@ -204,81 +144,35 @@ def setting_text(setting: dict) -> str:
     return json.dumps(setting, sort_keys=True)
 
 
-def model_input_array(df: DataFrame, prep: Preprocessing, keep: list, label: str | None = None) -> DataFrame:
-    """Like ``model_input``, with the inputs as an array column ``x``."""
-    extra = [F.col(label).cast("double").alias("label")] if label else []
-    return df.select(*keep, *extra, input_values(prep).alias("x"))
-
-
-def fold_scaled(train: DataFrame, held: DataFrame) -> tuple:
-    """Standardise ``x`` (mean, population deviation; 1 when 0) with values fitted on
-    ``train``; returns both parts with a ``features`` vector.  The fitted values are
-    one pair per input column and are inlined as literal arrays."""
-    stats = (
-        train.select(F.posexplode("x").alias("i", "v"))
-        .groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s"))
-        .collect()
-    )
-    stats = sorted(stats, key=lambda r: r["i"])
-    means = F.array(*[F.lit(float(r["m"] or 0.0)) for r in stats])
-    scales = F.array(*[F.lit(float(r["s"]) if r["s"] else 1.0) for r in stats])
-
-    def scaled(df: DataFrame) -> DataFrame:
-        z = F.zip_with(F.zip_with("x", means, lambda v, m: v - m), scales, lambda d, sc: d / sc)
-        return df.withColumn("features", array_to_vector(z)).drop("x")
-
-    return scaled(train), scaled(held)
-
-
-def cross_validated_auc(
-    data: DataFrame, family: str, settings: list, k: int, folder: str, parallelism: int = 4, seed: int = 42,
-) -> list:
-    """Mean held-out ROC-AUC over ``k`` folds (``fold`` column) for each setting.
-
-    ``data`` carries ``features``, or the unscaled inputs as an array column ``x``;
-    with ``x`` the standardisation is refitted on each fold's training rows.  Fits
-    run concurrently on driver threads (each fit is its own set of Spark jobs), as
-    ``CrossValidator(parallelism=...)`` does.
+def cross_validated_auc(data: DataFrame, family: str, settings: list, k: int, weights: tuple, folder: str, seed: int = 42) -> list:
+    """Mean held-out ROC-AUC over ``k`` folds (column ``fold``) for each setting.
 
-    Every fit stores its held-out scores below ``folder``, then a row that names them.  Fits
-    already named there are not repeated, and one pass over all scores gives the areas.
+    All settings and folds of a family are fitted in the same jobs.  Their held-out scores are
+    stored below ``folder`` with a row that names them, so a search that finds them there does not
+    fit again.  Folds that hold one class only are left out of the mean.
     """
     spark = data.sparkSession
-    done = {(r["setting"], r["fold"]): r["scores"] for r in rows_so_far(spark, f"{folder}/fits", FITS)}
-
-    def scores_of(job: tuple) -> str:
-        setting, f = job
-        text = setting_text(setting)
-        if (text, f) in done:
-            return done[text, f]
-        train = data.filter(F.col("fold") != f)
-        held = data.filter(F.col("fold") == f)
-        if "x" in data.columns:
-            train, held = fold_scaled(train, held)
-        weight = train.agg(F.sum("weight")).first()[0]
-        model = estimator(family, setting, float(weight or 1.0), seed).fit(train)
-        refuse_cut_trees(model, setting)
+    texts = [setting_text(s) for s in settings]
+    asked = json.dumps([family, k, seed, texts])
+    done = {r["settings"]: r["scores"] for r in rows_so_far(spark, f"{folder}/searches", SEARCHES)}
+    if asked not in done:
+        recipes = [recipe(family, s, weights, seed, fold) for s in settings for fold in range(k)]
+        held_out = logistic.held_out_scores if family == "logistic" else trees.held_out_scores
         name = uuid.uuid4().hex
-        scores = f"{folder}/scores/{name}"
-        positive_probability(model.transform(held)).select(
-            F.lit(text).alias("setting"), F.lit(f).alias("fold"), "label", "probability"
-        ).write.parquet(scores)
-        spark.createDataFrame([(text, f, scores)], FITS).coalesce(1).write.parquet(f"{folder}/fits/{name}")
-        return scores
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        paths = list(pool.map(scores_of, [(s, f) for s in settings for f in range(k)]))
-    scored = spark.read.schema("setting string, fold int, label double, probability double").parquet(*paths)
-    areas = roc_auc(scored, "label", "probability", ["setting", "fold"]).groupBy("setting").agg(F.avg("roc_auc").alias("area"))
+        done[asked] = f"{folder}/scores/{name}"
+        held_out(data, recipes).write.parquet(done[asked])
+        spark.createDataFrame([(asked, done[asked])], SEARCHES).coalesce(1).write.parquet(f"{folder}/searches/{name}")
+    scored = spark.read.schema("fit int, label double, probability double").parquet(done[asked])
+    areas = roc_auc(scored, "label", "probability", ["fit"]).groupBy((F.col("fit") / k).cast("int").alias("setting"))
     # One row per tried setting.
-    by_setting = {r["setting"]: r["area"] for r in areas.collect()}
-    return [(text, by_setting.get(text)) for text in map(setting_text, settings)]
+    found = {r["setting"]: r["area"] for r in areas.agg(F.avg("roc_auc").alias("area")).collect()}
+    return [(text, found.get(i)) for i, text in enumerate(texts)]
 
 
 def save_bundle(folder: str, family: str, model, prep: Preprocessing, levels: dict, spark: SparkSession) -> None:
     """Persist the model, the fitted preparation (feature order, fills, scaling) and the
     one-hot levels under ``folder``."""
-    model.write().save(f"{folder}/model")
+    model.save(spark, f"{folder}/model")
     spark.createDataFrame(
         prep.to_rows(), "position int, column string, fill double, mean double, scale double"
     ).coalesce(1).write.parquet(f"{folder}/preprocessing")
@@ -291,6 +185,6 @@ def load_bundle(spark: SparkSession, folder: str) -> tuple:
     """``(family, model, preprocessing, levels)`` from a saved bundle."""
     meta = spark.read.parquet(f"{folder}/meta").first()
     family = meta["family"]
-    model = MODEL_CLASSES[family].load(f"{folder}/model")
+    model = MODEL_CLASSES[family].load(spark, f"{folder}/model", family)
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/preprocessing").collect()]
     return family, model, Preprocessing.from_rows(rows), json.loads(meta["levels"])

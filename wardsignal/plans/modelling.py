@@ -35,7 +35,7 @@ class Fitted:
 
 
 def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, seed: int = 42,
-               prep: models.Preprocessing | None = None, partitions: int = ICU_PRESET.fit_partitions) -> Fitted:
+               prep: models.Preprocessing | None = None) -> Fitted:
     """Fit one model family on ``train`` (preparation fitted on the same rows unless given)."""
     if prep is None:
         prep = models.fit_preprocessing(train, predictors, scale=(family == "logistic"))
@@ -43,14 +43,7 @@ def fit_family(train: DataFrame, predictors: list, family: str, setting: dict, s
         # Fill values come from the caller; the linear model's scaling is refitted on these rows.
         prep = models.with_scaling(prep, train)
     data = models.model_input(train, prep, ["stay_id"], "target")
-    scheme = "boosting" if family == "boosted" else "balanced"
-    data = models.with_weights(data, models.weights_of(train, "target", scheme))
-    data = models.stage_fit_rows(data, partitions).persist()
-    total = data.agg(F.sum("weight")).first()[0]
-    model = models.estimator(family, setting, float(total or 1.0), seed).fit(data)
-    models.refuse_cut_trees(model, setting)
-    data.unpersist()
-    return Fitted(family, model, prep)
+    return Fitted(family, models.fit(data, family, setting, models.weights_of(train, "target", family), seed), prep)
 
 
 def _logistic_all_rows(spark, root, study) -> Fitted:
@@ -102,29 +95,22 @@ def _search_spaces(study: Study) -> dict:
 
 
 def random_search(spark: SparkSession, root: str, study: Study = ICU_PRESET, families=("logistic", "forest", "boosted"),
-                  parallelism: int = 4, spaces: dict | None = None, progress: str | None = None) -> DataFrame:
+                  spaces: dict | None = None, progress: str | None = None) -> DataFrame:
     """Mean 5-fold ROC-AUC of every tried setting per family; ``is_best`` marks the top one.
 
     ``spaces`` lists the settings to try per family, by default up to 15 of each grid.  Finished
-    fits are noted in the folder ``progress``; a search that finds some there skips them.
+    families are noted in the folder ``progress``; a search that finds some there skips them.
     """
     t = training_data(spark, root, study)
     spaces = spaces or _search_spaces(study)
     progress = progress or stage.run_folder(spark, "search")
     folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
+    # Unscaled inputs: the linear model's scaling is refitted without each fold.
+    data = stage.stored(models.model_input(folds, t.preprocessing(), ["stay_id", "fold"], "target"), "fit-rows")
     rows = []
     for family in families:
-        if family == "logistic":
-            # Unscaled inputs: the linear model's scaling is refitted inside each fold.
-            data = models.model_input_array(folds, t.preprocessing(), ["stay_id", "fold"], "target")
-        else:
-            data = models.model_input(folds, t.preprocessing(), ["stay_id", "fold"], "target")
-        scheme = "boosting" if family == "boosted" else "balanced"
-        data = models.with_weights(data, models.weights_of(t.train, "target", scheme))
-        data = models.stage_fit_rows(data, study.fit_partitions).persist()
-        results = models.cross_validated_auc(data, family, spaces[family], study.tuning_folds, f"{progress}/{family}",
-                                             parallelism, study.seed)
-        data.unpersist()
+        weights = models.weights_of(t.train, "target", family)
+        results = models.cross_validated_auc(data, family, spaces[family], study.tuning_folds, weights, f"{progress}/{family}", study.seed)
         best = max(range(len(results)), key=lambda i: (results[i][1] is not None, results[i][1] or 0.0, -i))
         rows += [(family, text, auc, int(i == best)) for i, (text, auc) in enumerate(results)]
     return spark.createDataFrame(rows, "family string, setting string, mean_cv_auc double, is_best int")
@@ -186,7 +172,7 @@ def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESE
         # Stored: every metric reads the scores, and scoring walks all trees.
         return sizes, stage.stored(scored.select("stay_id", "horizon_hours", "label", "probability", "predicted"), "scores")
 
-    # Boosting is a long chain of small jobs, so the horizons are fitted side by side.
+    # A fit keeps few tasks busy, so the horizons are fitted side by side.
     with ThreadPoolExecutor(max_workers=len(study.horizons)) as pool:
         rows, scored_parts = zip(*pool.map(one, sorted(study.horizons)))
     sizes = spark.createDataFrame(list(rows), "observation_hours int, horizon_hours int, cohort_n bigint, positive_rate double, "
