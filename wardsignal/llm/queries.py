@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup, pseudonyms, secrets
-from .tables import documents
+from . import alignment, divergence, exact_dedup, language_id, mixing, near_dedup, packing, passage_dedup, pseudonyms, secrets
+from .tables import documents, stored
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,16 @@ def pseudonyms_job(spark: SparkSession, folder: str, key: bytes = b"pseudonyms o
     A corpus that is handed on needs a ``key`` of its own that stays secret.
     """
     return pseudonyms.pseudonymise(documents(spark, folder), key)
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(documents(spark, folder))
+
+
+def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned = alignment.align_documents(documents(spark, folder))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    linked = alignment.count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
