@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wardsignal.functions.display import format_value, generic_label, report_label, risk_category, unit_for
+from wardsignal.functions.display import fixed_decimals, format_value, generic_label, report_label, risk_category, unit_for
 from wardsignal.operators import calibration, explain, metrics, prepare, ranking, treeshap
 from wardsignal.operators.monitor import display_ids
 from wardsignal.operators.trees import TreeEnsemble
@@ -250,6 +250,16 @@ def test_value_formatting(spark):
     assert shown == ["123 bpm", "12.3 bpm", "0.12 mmol/L", "3", "Missing"]
 
 
+def test_decimals_round_the_stored_value_with_ties_to_even(spark):
+    rnd = random.Random(3)
+    values = [rnd.randint(-9999, 9999) / 8 for _ in range(2000)] + [round(rnd.uniform(-200, 200), 3) for _ in range(4000)]
+    values += [rnd.gauss(0, 1) * 10 ** rnd.randint(-4, 9) for _ in range(4000)] + [0.0, -0.0, 0.5, 2.5, 0.125, 1.005, 2.675, -0.001]
+    rows = [(v, i % 3) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows + [(None, 1), (float("nan"), 1)], "v double, d int")
+    shown = [r[0] for r in df.select(fixed_decimals("v", F.col("d"))).collect()]
+    assert shown == [f"{v:.{d}f}" for v, d in rows] + [None, None]
+
+
 def test_display_ids_keep_all_digits(spark):
     df = spark.range(1, 4).withColumnRenamed("id", "stay_id")
     ids = [r["display_id"] for r in display_ids(df, ["stay_id"], width=1).orderBy("stay_id").collect()]

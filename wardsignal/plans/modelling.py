@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import BOOSTED_BEST, BOOSTED_GRID, FOREST_GRID, FOREST_SETTINGS, ICU_PRESET, LOGISTIC_C_GRID, Study
-from ..operators import audits, calibration, models, prepare
+from ..operators import audits, calibration, metrics, models, prepare
 from ..sources import stage
 from . import evaluation
 from .context import study_data
@@ -151,15 +151,20 @@ def calibrate_fold_ensemble_job(spark: SparkSession, root: str, study: Study = I
     return calibrated_ensemble(t, "logistic", setting).add_score(raw).select("stay_id", "target", "probability", "calibrated")
 
 
+def refuse_overlap(t: TrainingData) -> None:
+    """Fail if a subject has stays in both the train and the test part."""
+    overlap = audits.split_overlap(t.split).first()
+    if overlap["n_overlap_subjects"]:
+        raise RuntimeError(f"{t.horizon} h: subjects in both train and test: {overlap['sample']}")
+
+
 def horizon_sensitivity(spark: SparkSession, root: str, study: Study = ICU_PRESET, setting: dict = BOOSTED_BEST,
                         out_csv: str | None = None, target: str = COMPOSITE) -> DataFrame:
     """Per horizon: cohort size, positive rate, split sizes, class weight and test metrics
     of one boosted model with fixed settings, trained to predict the label ``target``."""
     def one(h: int) -> tuple[tuple, DataFrame]:
         t = training_data(spark, root, study, h, target)
-        overlap = audits.split_overlap(t.split).first()
-        if overlap["n_overlap_subjects"]:
-            raise RuntimeError(f"{h} h: subjects in both train and test: {overlap['sample']}")
+        refuse_overlap(t)
         counts = t.split.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")).collect()
         c = {r["split"]: (int(r["n"]), int(r["pos"] or 0)) for r in counts}
         n = sum(v[0] for v in c.values())
@@ -198,3 +203,43 @@ def horizon_sensitivity_sweep_death_job(spark: SparkSession, root: str, study: S
     """The horizon sweep for death alone: other events count as negatives."""
     return horizon_sensitivity(spark, root, study, BOOSTED_BEST, f"{stage.run_folder(spark, 'sweep')}/horizon_death",
                                "death_event")
+
+
+def tune_each_horizon(spark: SparkSession, root: str, folder: str, study: Study = ICU_PRESET, settings: list | None = None,
+                      fixed: dict = BOOSTED_BEST) -> DataFrame:
+    """Per horizon the best of 15 boosted settings by cross-validation, beside the setting ``fixed``.
+
+    ``settings`` replaces the 14 random candidates.  Every setting's mean score is written to ``folder/scores``.
+    The choice rests on the train rows alone; both settings are then fitted on all of them and tested.
+    """
+    others = settings if settings is not None else models.sample_settings(BOOSTED_GRID, 15, study.seed)
+    candidates = [fixed, *[s for s in others if s != fixed][:14]]
+    rows, scores = [], []
+    for h in sorted(study.horizons):
+        t = training_data(spark, root, study, h)
+        refuse_overlap(t)
+        folds = prepare.stratified_folds(t.train, "target", "stay_id", study.tuning_folds, study.seed)
+        data = stage.stored(models.model_input(folds, t.preprocessing(), ["stay_id", "fold"], "target"), "fit-rows")
+        weights = models.weights_of(t.train, "target", "boosted")
+        found = models.cross_validated_auc(data, "boosted", candidates, study.tuning_folds, weights, f"{folder}/{h}", study.seed)
+        scores += [(h, text, area) for text, area in found]
+        areas = [area for _, area in found]
+        best = max(range(len(areas)), key=lambda i: (areas[i] is not None, areas[i] or 0.0, -i))
+
+        def tested(setting: dict) -> float | None:
+            scored = fitted_on_train(t, "boosted", setting).scorer(["stay_id"])(t.test)
+            area = metrics.roc_auc(stage.stored(scored, "scores"), "label", "probability").first()
+            return area and area["roc_auc"]
+
+        chosen = candidates[best]
+        rows.append((h, chosen["n_trees"], chosen["max_depth"], chosen["rate"], chosen["subsample"], areas[best], areas[0],
+                     tested(chosen), tested(fixed), t.train.count(), t.test.count()))
+    spark.createDataFrame(scores, "horizon_hours int, setting string, cv_roc_auc double").write.parquet(f"{folder}/scores")
+    return spark.createDataFrame(rows, "horizon_hours int, n_trees int, max_depth int, learning_rate double, subsample double, "
+                                       "cv_roc_auc double, fixed_cv_roc_auc double, test_roc_auc double, fixed_test_roc_auc double, "
+                                       "train_n bigint, test_n bigint")
+
+
+def tune_each_horizon_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
+    """Whether settings of its own serve a horizon better than the 24 h settings."""
+    return tune_each_horizon(spark, root, stage.run_folder(spark, "horizon-tuning"), study)

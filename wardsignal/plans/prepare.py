@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import ICU_PRESET, Study
 from ..functions.display import format_value, generic_label, report_label, unit_for
 from ..operators import audits, prepare, readings, static
+from ..operators.ranking import exact_quantiles
 from ..sources.stage import stored
 from .context import StudyData, study_data
 
@@ -150,3 +151,28 @@ def format_values_job(spark: SparkSession, root: str, study: Study = ICU_PRESET)
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols
     ])).alias("u")).select("stay_id", "u.column", "u.value")
     return long.withColumn("shown", format_value("column", "value"))
+
+
+def describe_groups(table: DataFrame, predictors: list) -> DataFrame:
+    """Missingness, mean and exact quartiles of every predictor for all rows, those with target 1
+    ('deteriorated') and those with target 0 ('stable').  A count that is missing was never measured and is 0."""
+    value = lambda c: F.coalesce(F.col(f"`{c}`"), F.lit(0)) if c.endswith("_count") else F.col(f"`{c}`")
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), value(c).cast("double").alias("value")) for c in predictors]))
+    groups = F.explode(F.array(F.lit("all"), F.when(F.col("target") == 1, "deteriorated").otherwise("stable"))).alias("outcome_group")
+    rows = stored(table.select("target", values.alias("v")).select("v.*", groups), "group-values")
+    key = ["feature", "outcome_group"]
+    sums = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("value").isNull()).alias("n_missing"), F.avg("value").alias("mean"))
+    found = exact_quantiles(rows, key, "value", [0.25, 0.5, 0.75]).groupBy(*key)
+    quartiles = found.agg(*[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name)
+                            for p, name in ((0.25, "q25"), (0.5, "median"), (0.75, "q75"))])
+    every = table.sparkSession.createDataFrame([(c, g) for c in predictors for g in ("all", "deteriorated", "stable")], "feature string, outcome_group string")
+    none = F.lit(0).cast("bigint")
+    return every.join(sums, key, "left").join(quartiles, key, "left").select(
+        *key, F.coalesce("n_rows", none).alias("n_rows"), F.coalesce("n_missing", none).alias("n_missing"), "mean", "q25", "median", "q75")
+
+
+def describe_outcome_groups_job(spark: SparkSession, root: str, study: Study = ICU_PRESET) -> DataFrame:
+    """The study's baseline table over all eligible stays."""
+    t = training_data(spark, root, study)
+    return describe_groups(t.table, t.predictors)
