@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.stage import stored
 from .ranking import exact_quantiles, ordered_cumsum
 
 
@@ -52,7 +53,8 @@ def score_counts(scored: DataFrame, label: str, score: str, by: list = ()) -> Da
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) != 1).alias("neg"),
     )
-    falling = counts.withColumn("_falling", -F.col(score))
+    # Stored: running totals read the counts three times.
+    falling = stored(counts.withColumn("_falling", -F.col(score)), "score-counts")
     return ordered_cumsum(falling, by, ["_falling"], ["pos", "neg"]).drop("_falling")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import cols, quoted
 from ..session import default_partitions
+from ..sources.stage import stored
 
 #: Sampled sort keys per piece; they only even out the pieces, never change a result.
 KEYS_PER_PIECE = 40
@@ -104,7 +105,8 @@ def exact_quantiles(df: DataFrame, group_cols: list, value_col: str, probs: list
     Returns ``group_cols + [prob, quantile]``; groups without values are absent.
     """
     vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Stored: the cut points, the running counts and the totals each read the counts.
+    counts = stored(vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     runs = ordered_cumsum(counts, group_cols, ["_v"], ["_c"]).select(
         *group_cols, "_v", (F.col("cum__c") - F.col("_c") + 1).alias("_first"), F.col("cum__c").alias("_last")
     )
