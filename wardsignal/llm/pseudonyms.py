@@ -2,8 +2,9 @@
 
 Each value is read as a whole number within its format, and a keyed Feistel network permutes
 the numbers of that format.  So a phone number becomes another phone number, a valid date
-another valid date, and a number that passes the Luhn check another one that does.  Equal values
-get equal pseudonyms in every document, and only the key leads back.
+another valid date, and a card number another one that passes the Luhn check.  Equal values
+get equal pseudonyms in every document, however they are spelled, and only the key leads back.
+Numbers that fail the check of their kind are no personal data and stay.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .words import text_slices
+
 ROUNDS = 8
 
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
@@ -28,8 +31,11 @@ PATTERNS = {
     "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w]|[.-]\d)",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "phone": r"(?<!\w)(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<!\w)\+\d(?:[ -]?\d){7,13}(?!\w)",
-    "number": r"(?<![\w.+-])\d(?:[ -]?\d){8,18}(?!\w|[.-]\d)",
+    "identity": r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?!\w|[.-]\d)",
+    "number": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)",
 }
+#: Calling codes of one and of two digits, by their first digits; all others have three.
+_SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _HINT = re.compile(r"[\d@]")
 
@@ -59,17 +65,22 @@ def luhn_valid(digits: str) -> bool:
     return sum(twice[int(d)] if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
-def _new_digits(text: str, key: bytes, keep: int = 0) -> str:
-    """``text`` with its digits after the first ``keep`` permuted; its other signs stay."""
-    digits = re.sub(r"\D", "", text)
+def _new_digits(text: str, key: bytes, keep: int = 0, valid: Callable[[str], bool] = lambda _: True) -> str | None:
+    """``text`` with its digits after the first ``keep`` permuted among valid ones; its other signs stay."""
+    digits = "".join(str(int(d)) for d in re.sub(r"\D", "", text))
     head, tail = digits[:keep], digits[keep:]
-    checked = len(digits) >= 13
-    same = luhn_valid(digits)
-    image = permuted(int(tail), 10 ** len(tail), key, lambda v: not checked or luhn_valid(f"{head}{v:0{len(tail)}}") == same)
+    if not tail or not valid(digits):
+        return None
+    image = permuted(int(tail), 10 ** len(tail), key, lambda v: valid(f"{head}{v:0{len(tail)}}"))
     fresh = iter(f"{head}{image:0{len(tail)}}")
     return re.sub(r"\d", lambda _: next(fresh), text)
 
 
+def identity_valid(digits: str) -> bool:
+    """Whether an identity number of three, two and four digits can have been issued."""
+    return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+
 def _new_date(text: str, key: bytes) -> str | None:
     parts = re.split(r"([./-])", text)
     year_first = len(parts[0]) == 4
@@ -122,8 +133,11 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return _new_date(value, key)
     if kind == "address":
         return _new_address(value, key)
-    country = re.match(r"\+(\d{1,3}) ?\(", value) if kind == "phone" else None
-    return _new_digits(value, key, len(country[1]) if country else 0)
+    if kind == "phone":
+        code = re.sub(r"\D", "", value)[:3] if value.startswith("+") else ""
+        short = _SHORT_CODES.match("".join(str(int(d)) for d in code))
+        return _new_digits(value, key, len(short[0]) if short else len(code))
+    return _new_digits(value, key, valid=identity_valid if kind == "identity" else luhn_valid)
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
@@ -145,12 +159,13 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            done = [replace(t) if t and _HINT.search(t) else (t, []) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([t for t, _ in done], pa.string()), pa.array([f for _, f in done], spans)],
-                ["doc_id", "text", "found"],
-            )
+            for start, stop in text_slices(batch["text"]):
+                part = batch.slice(start, stop - start)
+                done = [replace(t) if t and _HINT.search(t) else (t, []) for t in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([t for t, _ in done], pa.string()), pa.array([f for _, f in done], spans)],
+                    ["doc_id", "text", "found"],
+                )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +59,13 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pseudonyms_job(spark: SparkSession, folder: str, key: bytes = b"pseudonyms of this corpus") -> DataFrame:
+def pseudonyms_job(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
     """Every document with pseudonyms in place of personal numbers, dates and addresses.
 
-    A corpus that is handed on needs a ``key`` of its own that stays secret.
+    Without a ``key`` a new one is drawn and forgotten: values stay linked within the result, and
+    nobody can lead them back.  Give a secret key to link several corpora.
     """
-    return pseudonyms.pseudonymise(documents(spark, folder), key)
+    return pseudonyms.pseudonymise(documents(spark, folder), key or token_bytes(32))
 
 
 def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
