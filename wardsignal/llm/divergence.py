@@ -12,7 +12,8 @@ in units of 1 / ``SCALE``, and shares ``p`` and ``q`` differ by ``⌊(p − q)²
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import stored
+from .words import text_slices
 
-#: Runs of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Per byte: letters in lower case, bytes of characters beyond ASCII as they are, a space for all that
+#: stands between terms.
+_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+#: Documents of a language that hold a term, for it to be kept.
 LEAST_DOCUMENTS = 10
 SMOOTHING = 2
 SCALE = 1_000_000_000
@@ -35,14 +39,28 @@ BLOCK_CELLS = 1 << 20
 NO_LIMIT = 2**31 - 1
 
 
+def terms_in_language(docs: DataFrame) -> DataFrame:
+    """``lang, source, terms`` of every document: runs of ASCII letters and characters beyond ASCII with A-Z in
+    lower case, each followed by a space and its language."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch["text"]):
+                part = batch.slice(start, stop - start)
+                ends = [f" {quote(lang)}\n".encode() for lang in part["lang"].to_pylist()]
+                texts = part["text"].cast(pa.binary()).to_pylist()
+                found = [end.join([*text.translate(_BYTES).split(), b""]) for text, end in zip(texts, ends)]
+                yield pa.RecordBatch.from_arrays([part["lang"], part["source"], pa.array(found, pa.binary()).cast(pa.string())], ["lang", "source", "terms"])
+
+    lines = docs.select("lang", "source", "text").mapInArrow(marked, "lang string, source string, terms string")
+    return lines.withColumn("terms", F.array_remove(F.split("terms", "\n"), ""))
+
+
 def document_vectors(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """The vocabulary as ``place, term`` and each document's ``lang, source, vector`` of term counts."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    in_language = lambda term: F.concat(term, F.lit(" "), F.col("lang"))
-    found = F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))
-    terms = docs.select("lang", "source", F.transform(found, in_language).alias("terms"))
+    terms = terms_in_language(docs)
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=NO_LIMIT).fit(terms)
-    # A term holds no space, a language may.
+    # Neither a term nor a quoted language holds a space.
     names = pa.table({"place": pa.array(range(len(model.vocabulary)), pa.int32()), "term": [t.split(" ", 1)[0] for t in model.vocabulary]})
     vocabulary = docs.sparkSession.createDataFrame(names, "place int, term string")
     return vocabulary, model.transform(terms).select("lang", "source", "vector")
