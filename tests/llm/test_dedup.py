@@ -66,6 +66,15 @@ def test_near_copies_match_all_pairs(docs, rows, cell_runs):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_a_large_group_of_similar_texts_is_sent_once(spark):
+    stars = spark.range(1000).select(F.lit(0).cast("long").alias("centre"), F.col("id").alias("node"), F.lit(50).alias("n_shingles"))
+    dealt = near_dedup.deal_cells(stars, 5000)
+    assert near_dedup.home_cells(dealt).count() == 1000 + 9
+    none, one = (spark.range(5, 5 + n).select(F.lit(0).cast("long").alias("centre"), F.col("id").alias("node")) for n in (0, 1))
+    assert near_dedup.crossing_cells(dealt, none, 5000).count() == 0
+    assert near_dedup.crossing_cells(dealt, one, 5000).count() == 1000 + 9
+
+
 def test_near_copies_leave_one_document(docs, rows):
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

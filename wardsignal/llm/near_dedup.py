@@ -10,7 +10,9 @@
 3. Inside a cell, full sets decide which documents are linked.  Two documents that share a
    bucket share its centre's cell, so no pair of a bucket goes untested; a document that is
    linked already is only compared with those that aren't.  A cell whose sets are too large
-   for one task is dealt into parts, and every two parts meet in a task.
+   for one task is dealt into parts, and its centre goes to each.  Members that links join to
+   the centre need no more; only the others then meet all parts.  So what is sent grows with
+   a group of similar texts, not with its square.
 4. Links join up to components.
 
 At a similarity of 0.85, two sets miss each other in all 32 bands of 4 bins with a chance of
@@ -156,6 +158,71 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _numbers_below(n: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+
+def deal_cells(stars: DataFrame, cell_runs: int) -> DataFrame:
+    """``centre, node, n_shingles`` with the member's ``part`` of its cell and the number of ``parts``."""
+    # Stored, so that Spark may split the star of a large group when it joins the two.
+    parts = stored(stars.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / cell_runs).alias("parts")), "cell-parts")
+    return stars.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+
+
+def home_cells(dealt: DataFrame) -> DataFrame:
+    """``node, cell``: each member in its part, the centre in all parts."""
+    part = F.when(F.col("node") == F.col("centre"), _numbers_below("parts")).otherwise(F.array("part"))
+    return dealt.select("node", "centre", (F.col("parts") > 1).alias("dealt"), F.explode(part).alias("part")).select(
+        "node", F.struct("centre", "part", F.lit(0).cast("long").alias("chunk"), "dealt").alias("cell")
+    )
+
+
+def crossing_cells(dealt: DataFrame, apart: DataFrame, cell_runs: int) -> DataFrame:
+    """``node, cell`` in which the members ``apart`` (``centre, node``) meet all members of their cells.
+
+    They are cut into chunks of about ``cell_runs`` runs, and each chunk meets each part.
+    """
+    apart = dealt.join(apart, ["centre", "node"])
+    chunks = stored(apart.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / cell_runs).alias("chunks")), "cell-chunks")
+    everyone = dealt.join(chunks, "centre").select("node", "centre", "part", F.explode(_numbers_below("chunks")).alias("chunk"))
+    guests = apart.join(chunks, "centre").select(
+        "node", "centre", F.explode(_numbers_below("parts")).alias("part"), F.pmod(F.xxhash64("node", F.lit(1)), F.col("chunks")).alias("chunk")
+    )
+    return everyone.union(guests).distinct().select("node", F.struct("centre", "part", "chunk", F.lit(False).alias("dealt")).alias("cell"))
+
+
+def _links(texts: DataFrame, lenders: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the members of each cell.
+
+    For each member of a dealt cell that they don't join to its centre, ``a`` and ``b`` are the
+    member, and ``apart_from`` is the centre.
+    """
+    members = cells.groupBy("node").agg(F.collect_list("cell").alias("cells")).join(lenders, "node")
+    cell_type = members.schema["cells"].dataType.simpleString()
+    # Members grow with the corpus, so they are never sent to every executor, however few there are.
+    found = texts.join(members.hint("merge"), "key").select("node", "text", "cells").mapInArrow(
+        _member_sets, f"node long, runs binary, cells {cell_type}"
+    )
+
+    def link(table: pa.Table) -> pa.Table:
+        first = {}
+        for node, runs in zip(table["node"].to_pylist(), table["runs"]):
+            first.setdefault(node, np.frombuffer(runs.as_buffer(), dtype=np.uint64))
+        nodes = sorted(first)
+        pairs = [(nodes[a], nodes[b]) for a, b in linked_pairs([first[i] for i in nodes], percent)]
+        cell, apart = table["cell"][0].as_py(), []
+        if cell["dealt"]:
+            joined = {cell["centre"]}
+            for a, b in pairs:  # a link's first end was reached before its second
+                if a in joined:
+                    joined.add(b)
+            apart = [i for i in nodes if i not in joined]
+        columns = [a for a, _ in pairs] + apart, [b for _, b in pairs] + apart, [None] * len(pairs) + [cell["centre"]] * len(apart)
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["a", "b", "apart_from"])
+
+    return found.select("node", "runs", F.explode("cells").alias("cell")).groupBy("cell").applyInArrow(link, "a long, b long, apart_from long")
+
+
 def _first_copies(docs: DataFrame, percent: int, cell_runs: int) -> DataFrame:
     """``key, n_shingles, first`` of every row: its ``document_key`` and that of the document that stays for it."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -175,38 +242,15 @@ def _first_copies(docs: DataFrame, percent: int, cell_runs: int) -> DataFrame:
     stars = banded.join(centres, "bucket").select("centre", "node", "n_shingles").distinct()
     stars = stored(stars, "stars")
 
-    # Stored, so that Spark may split the star of a large group when it joins the two.
-    parts = stored(stars.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / cell_runs).alias("parts")), "cell-parts")
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    meeting = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).cast("long").alias("one"), F.lit(0).cast("long").alias("other")))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: p != F.col("part")),
-            lambda p: F.struct(F.least(p, "part").alias("one"), F.greatest(p, "part").alias("other")),
-        )
-    )
-    members = (
-        stars.join(parts, "centre").withColumn("part", part).select("node", "centre", F.explode(meeting).alias("pair"))
-        .groupBy("node").agg(F.collect_list(F.struct("centre", "pair.one", "pair.other")).alias("cells"))
-        .join(distinct.select("node", "lender.key"), "node")
-    )
-    cell_type = members.schema["cells"].dataType.simpleString()
-    # Members grow with the corpus, so they are never sent to every executor, however few there are.
-    found = texts.select(key.alias("key"), "text").join(members.hint("merge"), "key").select("node", "text", "cells").mapInArrow(
-        _member_sets, f"node long, runs binary, cells {cell_type}"
-    )
-
-    def link(table: pa.Table) -> pa.Table:
-        first = {}
-        for node, runs in zip(table["node"].to_pylist(), table["runs"]):
-            first.setdefault(node, np.frombuffer(runs.as_buffer(), dtype=np.uint64))
-        nodes = sorted(first)
-        pairs = linked_pairs([first[i] for i in nodes], percent)
-        return pa.table({"a": pa.array([nodes[a] for a, _ in pairs], pa.int64()), "b": pa.array([nodes[b] for _, b in pairs], pa.int64())})
+    def linked(cells: DataFrame) -> DataFrame:
+        return _links(texts.select(key.alias("key"), "text"), distinct.select("node", "lender.key"), cells, percent)
 
-    links = (
-        found.select("node", "runs", F.explode("cells").alias("cell"))
-        .groupBy("cell").applyInArrow(link, "a long, b long")
-    )
+    dealt = deal_cells(stars, cell_runs)
+    links = linked(home_cells(dealt))
+    if not dealt.filter("parts > 1").isEmpty():
+        links = stored(links, "links-in-parts")
+        apart = links.filter("apart_from is not null").select(F.col("apart_from").alias("centre"), F.col("a").alias("node"))
+        links = links.union(linked(crossing_cells(dealt, apart, cell_runs)))
     reached = distinct.select(*same, "node", "lender").join(connected_components(links), "node", "left").select(
         *same, "lender", F.coalesce("component", "node").alias("component")
     )

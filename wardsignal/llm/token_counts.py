@@ -1,7 +1,7 @@
 """Token counts that follow edits without encoding a text again.
 
-A text is cut into leaves at places where its tokens always part: before a space that follows
-another sign.  A segment tree over the leaves holds sums of characters and tokens.  An edit finds
+A text is cut into leaves at places where its tokens always part: before white space that follows
+another sign, and where letters, digits and punctuation marks meet.  A segment tree over the leaves holds sums of characters and tokens.  An edit finds
 its leaves by the character sums, and only those are encoded again, together with a neighbour
 where the edit removed the parting place between them.  Then the sums above change.
 
@@ -22,7 +22,14 @@ from .words import text_slices
 
 #: Characters in a leaf, at least.
 LEAF_CHARS = 256
-_PARTS = re.compile(rf"(?s).{{{LEAF_CHARS - 1},}}?\S(?= )|.+")
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-яぁ-ゔァ-ヺ一-龥가-힣ก-ะ]"
+#: Without the apostrophe, which joins letters, and the bar, which stands inside special tokens.
+_MARK = r"[!-&(-/:-@\[-`{}~、。，！？；：「」『』（）《》“”…—\u0e34-\u0e3a]"
+#: Neighbours that never share a token.
+_APART = [(r"\S", r"[ \t\n\r]"), (_LETTER, "[0-9]"), ("[0-9]", _LETTER),
+          *[pair for kind in (_LETTER, "[0-9]") for pair in ((kind, _MARK), (_MARK, kind))]]
+_MEETING = re.compile("|".join(left + right for left, right in _APART))
+_PARTS = re.compile(rf"(?s).{{{LEAF_CHARS},}}?(?:{'|'.join(f'(?<={left})(?={right})' for left, right in _APART)})|.+")
 
 
 class CountTree:
@@ -76,7 +83,7 @@ class CountTree:
 
     @staticmethod
     def _part(left: str, right: str) -> bool:
-        return bool(left and right) and right[0] == " " and not left[-1].isspace()
+        return bool(left and right and _MEETING.match(left[-1] + right[0]))
 
     def _count(self, text: str) -> int:
         self.encoded_chars += len(text)
