@@ -205,3 +205,44 @@ def test_cross_validation_refits_scaling_per_fold_and_resumes(spark, tmp_path, m
     assert search(1.0, 0.01) == results
     with pytest.raises(AssertionError):
         search(1.0)
+
+
+@pytest.mark.parametrize("setting", [{"max_depth": 4, "subsample": 0.85}, {"max_depth": None, "subsample": 1.0}])
+def test_boosting_adds_up_only_the_smaller_of_two_new_nodes(monkeypatch, setting):
+    x, y = _planted(400, 5, 8)
+    x[:, 3:] = x[:, 3:] > 0.5
+    bins = np.stack([np.searchsorted(np.unique(v)[1:][:62], v, side="right") for v in x.T], axis=1).astype(np.uint8)
+    recipe = models.recipe("boosted", {"n_trees": 5, "rate": 0.3, **setting}, (1.0, 1.4))
+    rows = lambda: trees.Rows(bins, y, np.arange(400).astype(np.uint64), recipe)
+    added, sums = [], trees.Thresholds.sums
+    monkeypatch.setattr(trees.Thresholds, "sums", lambda self, parts, *w: added.append(sum(map(len, parts))) or sums(self, parts, *w))
+    grown = trees.grow_here(rows(), recipe)
+    whole = [n for n in added if n > 200]
+    assert len(whole) == 5 and max(n for n in added if n not in whole) <= 200
+
+    # The same trees as from all sums of all nodes.
+    plain, check = [], rows()
+    for number in range(5):
+        check.start(number)
+        tree, nodes, depth = trees.Tree(), np.zeros(1, dtype=np.int64), 0
+        while len(nodes) and depth != recipe.max_depth:
+            every = recipe.inputs(number, depth, len(nodes), 5)
+            nodes = tree.split(nodes, trees.best_splits(check.sums(tree, nodes, every), len(nodes), recipe))
+            check.at, depth = tree.descend(bins, check.at), depth + 1
+        check.finish(tree)
+        plain.append(tree)
+    for a, b in zip(grown, plain, strict=True):
+        for name in ("left", "right", "input", "bin", *trees.SUMS):
+            assert np.array_equal(getattr(a, name), getattr(b, name))
+
+
+def test_small_and_large_trees_score_alike(monkeypatch):
+    x, y = _planted(300, 4, 9)
+    bins = np.stack([np.searchsorted(np.unique(v)[1:][:62], v, side="right") for v in x.T], axis=1).astype(np.uint8)
+    recipe = models.recipe("boosted", {"n_trees": 8, "max_depth": 3, "rate": 0.3, "subsample": 1.0})
+    grown = trees.grow_here(trees.Rows(bins, y, np.arange(300).astype(np.uint64), recipe), recipe)
+    model = trees.TreeEnsemble("boosted", trees.node_table(grown, recipe, [np.unique(v)[1:][:62] for v in x.T]))
+    monkeypatch.setattr(trees, "SCORED_ROWS", 70)
+    at_all_nodes = model.output(x)
+    monkeypatch.setattr(trees, "SMALL_TREE", 0)
+    assert model.output(x) == pytest.approx(at_all_nodes, abs=1e-12)
