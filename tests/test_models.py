@@ -246,3 +246,16 @@ def test_small_and_large_trees_score_alike(monkeypatch):
     at_all_nodes = model.output(x)
     monkeypatch.setattr(trees, "SMALL_TREE", 0)
     assert model.output(x) == pytest.approx(at_all_nodes, abs=1e-12)
+
+
+def test_settings_that_share_trees_score_as_if_grown_alone(spark):
+    x, y = _planted(120, 5, 10)
+    df = _frame(spark, x, y, np.arange(120) % 2)
+    forest = lambda n, depth: models.recipe("forest", {"n_trees": n, "max_depth": depth, "min_leaf": 2}, (1.0, 1.2), fold=0)
+    boosted = lambda n, depth: models.recipe("boosted", {"n_trees": n, "max_depth": depth}, (1.0, 1.2), fold=0)
+    recipes = [forest(4, 2), forest(3, None), boosted(3, 2), boosted(5, 2), boosted(3, 3)]
+    assert sorted(places for _, places in trees.shared_growth(recipes)) == [[0, 1], [2, 3], [4]]
+    rows = lambda scores, fit: sorted((r["label"], r["probability"]) for r in scores if r["fit"] == fit)
+    together = trees.held_out_scores(df, recipes).collect()
+    for i, recipe in enumerate(recipes):
+        assert np.array(rows(together, i)) == pytest.approx(np.array(rows(trees.held_out_scores(df, [recipe]).collect(), 0)))
