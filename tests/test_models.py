@@ -259,3 +259,18 @@ def test_settings_that_share_trees_score_as_if_grown_alone(spark):
     together = trees.held_out_scores(df, recipes).collect()
     for i, recipe in enumerate(recipes):
         assert np.array(rows(together, i)) == pytest.approx(np.array(rows(trees.held_out_scores(df, [recipe]).collect(), 0)))
+
+
+def test_tasks_share_the_trees_of_a_forest(spark, monkeypatch):
+    x, y = _planted(120, 5, 11)
+    df = _frame(spark, x, y, np.arange(120) % 2)
+    setting = {"n_trees": 7, "max_depth": None, "min_leaf": 2}
+    recipes = [models.recipe("forest", {**setting, "n_trees": n}, (1.0, 1.2), fold=fold) for n in (3, 7) for fold in (0, 1)]
+    held = lambda: np.array(sorted(map(tuple, trees.held_out_scores(df, recipes).collect())))
+    nodes, scores = models.fit(df, "forest", setting).nodes, held()
+    monkeypatch.setattr(trees, "TREES_A_TASK", 3)
+    tasks, grow = [], trees._grown_from_copies
+    monkeypatch.setattr(trees, "_grown_from_copies", lambda *a: tasks.append(grow(*a)) or tasks[-1])
+    assert models.fit(df, "forest", setting).nodes.equals(nodes)
+    assert np.array_equal(held(), scores) and len(scores) == 240
+    assert [t.rdd.getNumPartitions() for t in tasks] == [3, 6]
