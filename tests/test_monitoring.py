@@ -1,6 +1,7 @@
 """The monitor's jobs on a published model with few and small trees."""
 
 import math
+import threading
 
 import numpy as np
 import pandas as pd
@@ -143,3 +144,25 @@ def test_outcome_groups_equal_pandas(spark):
         want = [values.mean(), *values.quantile([0.25, 0.5, 0.75])]
         got = [np.nan if r[c] is None else r[c] for c in ("mean", "q25", "median", "q75")]
         assert got == pytest.approx(want, nan_ok=True)
+
+
+class Reached(Exception):
+    """Ends a job once all its fits have begun."""
+
+
+def _begun_together(n):
+    """Takes the place of a step that ``n`` threads must have reached before one of them goes on."""
+    together = threading.Barrier(n, timeout=90)
+
+    def wait(*args):
+        together.wait()
+        raise Reached
+
+    return wait
+
+
+def test_train_risks_of_all_folds_are_fitted_side_by_side(spark, root, monkeypatch):
+    t = training_data(spark, root)
+    monkeypatch.setattr(monitoring, "calibrated_on", _begun_together(t.study.calibration_folds))
+    with pytest.raises(Reached):
+        monitoring.cross_fitted_risks(t, SMALL)
