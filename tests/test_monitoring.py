@@ -166,3 +166,9 @@ def test_train_risks_of_all_folds_are_fitted_side_by_side(spark, root, monkeypat
     monkeypatch.setattr(monitoring, "calibrated_on", _begun_together(t.study.calibration_folds))
     with pytest.raises(Reached):
         monitoring.cross_fitted_risks(t, SMALL)
+
+
+def test_horizons_are_searched_side_by_side(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "refuse_overlap", _begun_together(3))
+    with pytest.raises(Reached):
+        modelling.tune_each_horizon(spark, root, str(tmp_path), settings=[SMALL], fixed=SMALL)
