@@ -172,3 +172,11 @@ def test_horizons_are_searched_side_by_side(spark, root, tmp_path, monkeypatch):
     monkeypatch.setattr(modelling, "refuse_overlap", _begun_together(3))
     with pytest.raises(Reached):
         modelling.tune_each_horizon(spark, root, str(tmp_path), settings=[SMALL], fixed=SMALL)
+
+
+def test_raw_and_calibrated_models_are_fitted_side_by_side(spark, root, monkeypatch):
+    fit = _begun_together(2)
+    monkeypatch.setattr(serving, "fitted_on_train", fit)
+    monkeypatch.setattr(serving, "calibrated_ensemble", fit)
+    with pytest.raises(Reached):
+        serving.risk_model(training_data(spark, root), "boosted", SMALL)
