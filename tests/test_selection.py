@@ -1,6 +1,7 @@
 """Tuned, stored and explained models, with few and small trees."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,10 @@ def test_calibration_curves_count_edges_below_the_score(spark):
     rows = selection.calibration_curves(scores).collect()
     assert {(r["family"], r["stage"], r["bin"], r["n_rows"], r["observed_rate"]) for r in rows} == {
         ("forest", stage, b, 2, 0.5) for stage in ("raw", "calibrated") for b in range(10)}
+
+
+def test_tuned_families_are_fitted_side_by_side(spark, root, monkeypatch):
+    together = threading.Barrier(3, timeout=90)
+    monkeypatch.setattr(selection, "risk_model", lambda t, family, setting: (together.wait(), (family, setting))[1])
+    search = spark.createDataFrame([(f, f'{{"of": "{f}"}}', 1) for f in selection.FAMILIES], "family string, setting string, is_best int")
+    assert selection.tuned_models(training_data(spark, root), search) == {f: (f, {"of": f}) for f in selection.FAMILIES}
