@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
-from wardsignal.operators import explain, monitor, prepare, static
+from wardsignal.operators import explain, monitor, prepare, readings, static
 from wardsignal.plans.evaluation import compare_models
 from wardsignal.sources import stage
 
@@ -105,3 +105,16 @@ def test_subject_report_defaults_to_the_highest_risk(spark):
     df = spark.createDataFrame([("ICU-2", 0.8), ("ICU-1", 0.8), ("ICU-3", 0.1)], "display_id string, calibrated_probability double")
     report = lambda ids=None: sorted(r["display_id"] for r in monitor.subject_report(df, ids).collect())
     assert report() == ["ICU-1"] and report(["ICU-3", "ICU-9"]) == ["ICU-3"] and report([]) == []
+
+
+def test_wide_features_meet_each_reading_with_its_own_feature_only(spark, capsys):
+    rows = [(1, "hr", 1, 80.0), (1, "hr", 2, 90.0), (1, "hr", 2, 70.0), (1, "sbp", 1, 120.0), (2, "sbp", 3, 100.0)]
+    wide = readings.wide_features(spark.createDataFrame(rows, "stay_id long, feature_name string, charttime int, valuenum double"), ["hr", "sbp", "dbp"])
+    got = {r["stay_id"]: r.asDict() for r in wide.collect()}
+    of = lambda stay, name: [got[stay][f"{name}_{s}"] for s in ("mean", "min", "max", "count", "last")]
+    assert of(1, "hr") == [80.0, 70.0, 90.0, 3, 90.0] and of(1, "sbp") == [120.0, 120.0, 120.0, 1, 120.0]
+    assert of(2, "sbp") == [100.0, 100.0, 100.0, 1, 100.0] and of(2, "hr") == of(1, "dbp") == [None] * 5
+    # No test of every feature's name for every reading, and one shuffle.
+    wide.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert "CASE WHEN" not in plan and plan.count("Exchange") == 1
