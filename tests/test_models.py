@@ -236,6 +236,40 @@ def test_boosting_adds_up_only_the_smaller_of_two_new_nodes(monkeypatch, setting
             assert np.array_equal(getattr(a, name), getattr(b, name))
 
 
+@pytest.mark.parametrize("min_leaf", [1, 4])
+def test_forests_add_up_only_nodes_that_a_split_can_improve(monkeypatch, min_leaf):
+    x, y = _planted(400, 6, 12)
+    bins = np.stack([np.searchsorted(np.unique(v)[1:][:62], v, side="right") for v in x.T], axis=1).astype(np.uint8)
+    recipe = models.recipe("forest", {"n_trees": 3, "max_depth": None, "min_leaf": min_leaf}, (1.0, 1.4))
+    rows = lambda: trees.Rows(bins, y, np.arange(400).astype(np.uint64), recipe)
+
+    # The same trees as from the sums of all nodes.
+    plain, check = [], rows()
+    for number in range(3):
+        check.start(number)
+        tree, nodes, depth = trees.Tree(), np.zeros(1, dtype=np.int64), 0
+        while len(nodes):
+            every = recipe.inputs(number, depth, len(nodes), 6)
+            nodes = tree.split(nodes, trees.best_splits(check.sums(tree, nodes, every), len(nodes), recipe))
+            check.at, depth = tree.descend(bins, check.at), depth + 1
+        plain.append(tree)
+
+    added, sums = [], trees.Rows.sums
+
+    def noted(self, tree, nodes, inputs):
+        for node in nodes:
+            here = (self.at == node) & self.drawn
+            added.append((len(set(self.label[here])), here.sum()))
+        return sums(self, tree, nodes, inputs)
+
+    monkeypatch.setattr(trees.Rows, "sums", noted)
+    grown = trees.grow_here(rows(), recipe)
+    assert len(added) > 3 and all(classes == 2 and n >= 2 * min_leaf for classes, n in added)
+    for a, b in zip(grown, plain, strict=True):
+        for name in ("left", "right", "input", "bin", *trees.SUMS):
+            assert np.array_equal(getattr(a, name), getattr(b, name))
+
+
 def test_small_and_large_trees_score_alike(monkeypatch):
     x, y = _planted(300, 4, 9)
     bins = np.stack([np.searchsorted(np.unique(v)[1:][:62], v, side="right") for v in x.T], axis=1).astype(np.uint8)
