@@ -149,6 +149,14 @@ def test_tree_attributions_add_up_to_the_output(spark, family, setting, toleranc
         assert r["total"] == pytest.approx(np.log(want / (1 - want)) if family == "boosted" else want, abs=tolerance)
 
 
+def test_rows_of_one_file_are_explained_by_many_tasks(spark):
+    x, y = _planted(80, 3, 13)
+    df = _frame(spark, x, y).coalesce(1)
+    attr = treeshap.tree_attributions(df, "stay_id", "x", ["a", "b", "c"], models.fit(df, "boosted", BOOSTED))
+    rows = attr.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 240 and max(r["count"] for r in rows) < 120
+
+
 @pytest.mark.parametrize("family, setting", [("logistic", {"C": 1.0}), ("boosted", BOOSTED), ("forest", FOREST)])
 def test_bundle_round_trip(spark, tmp_path, family, setting):
     x, y = _planted(40, 3, 3)
